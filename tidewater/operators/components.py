@@ -9,11 +9,15 @@ lineage stays short and a lost executor re-runs at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 
 def bipartite_components(items: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every item with the least item id of its connected component.
@@ -25,20 +29,25 @@ def bipartite_components(items: DataFrame, edges: DataFrame, max_rounds: int = 1
     checkpoint_dir(items.sparkSession)
     edges = edges.select("item", "attr").distinct().checkpoint(eager=True)
     labels = items.select("item", F.col("item").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         attr_min = (edges.join(labels, "item")
                     .groupBy("attr").agg(F.min("label").alias("_al")))
         via_attr = (edges.join(attr_min, "attr")
                     .groupBy("item").agg(F.min("_al").alias("_m")))
         hooked = (labels.join(via_attr, "item", "left")
-                  .select("item", F.least("label", F.coalesce("_m", "label")).alias("label")))
+                  .select("item", F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("_m", "label")).alias("label")))
         parent = hooked.select(F.col("item").alias("_p"), F.col("label").alias("_pl"))
         jumped = (hooked.join(parent, hooked["label"] == parent["_p"], "left")
-                  .select("item", F.least("label", F.coalesce("_pl", "label")).alias("label"))
+                  .select("item", "_old",
+                          F.least("label", F.coalesce("_pl", "label")).alias("label")))
+        # The checkpoint that freezes this round's labels also counts the labels it changed.
+        changes = Observation(f"components_round_{round_no}")
+        jumped = (jumped.observe(changes, F.count_if(F.col("label") != F.col("_old")).alias("n"))
                   .checkpoint(eager=True))
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "item")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        changed = changes.get["n"]
+        labels = jumped.select("item", "label")
+        log.info("components: round %d, labels changed: %d", round_no, changed)
         if changed == 0:
             return labels.select("item", F.col("label").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -79,7 +79,9 @@ def upsert_orders(spark: SparkSession, lines: DataFrame, table_dir: str,
     writes the next version, so a stopped merge leaves the previous version intact and re-running
     a batch gives the same table. Invalid lines go to ``quarantine_dir``. Returns the new version.
     """
-    ingested = parse_orders(lines)
+    parsed = parse_orders(lines)
+    # Both outputs come from the same parsed rows; keep them for the second write.
+    ingested = Ingested(parsed.parsed.persist(), parsed.columns, parsed.keys)
     batch = current_orders(ingested.valid)
     latest = latest_version(spark, table_dir)
     merged = batch if latest is None else merge_latest(
@@ -88,6 +90,7 @@ def upsert_orders(spark: SparkSession, lines: DataFrame, table_dir: str,
     merged.write.mode("errorifexists").parquet(target)
     if quarantine_dir:
         ingested.rejected.write.mode("append").parquet(quarantine_dir)
+    ingested.parsed.unpersist()
     return target
 
 
@@ -360,16 +363,16 @@ def stats_text(stats: DataFrame) -> DataFrame:
 
 
 def order_amount_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics in one pass that also counts lines read and rejected; writes the text line."""
-    ingested = parse_orders(order_lines(spark, data_dir))
-    parsed, obs = ingested.counted("order_amount_stats")
-    stats = order_amount_stats(parsed.where("_valid")).cache()
-    path = os.path.join(work_dir(spark, "order_amount_stats"), "stats")
-    stats_text(stats).coalesce(1).write.text(path)
+    """Statistics in one pass over the lines that also counts lines read, accepted and rejected;
+    writes the one-line text form next to the counters' log line."""
+    parsed, obs = parse_orders(order_lines(spark, data_dir)).counted("order_amount_stats")
+    stats = order_amount_stats(parsed.where("_valid"))
+    # One row: collecting it is bounded, and the text is rendered from it by Spark's own casts.
+    result = spark.createDataFrame(stats.collect(), stats.schema)
     log.info("order amount stats counters: %s", obs.get)
-    result = stats.collect()
-    stats.unpersist()
-    return spark.createDataFrame(result, stats.schema)
+    path = os.path.join(work_dir(spark, "order_amount_stats"), "stats")
+    stats_text(result).coalesce(1).write.text(path)
+    return result
 
 
 def order_amount_avg(valid: DataFrame) -> DataFrame:

@@ -91,12 +91,12 @@ def payment_lookup_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Each valid order line with the current record of its payment, by pay_id = payment id.
 
     Identical output rows appear once. The current payment is unique per id, so an output row is
-    determined by its order row: orders are de-duplicated on the same hash partitioning the join
-    uses, which costs one shuffle of the order side instead of two.
+    determined by its order row: order rows are de-duplicated before the join (an aggregation that
+    drops exact copies inside each partition first), and the join itself is left to the planner,
+    whose skew handling can split a pay_id shared by many orders.
     """
     current = current_payments(payments).where(F.col("id") != "")
-    order_side = (orders.select(*ORDER_COLUMNS).where(F.col("pay_id") != "")
-                  .repartition("pay_id").dropDuplicates())
+    order_side = orders.select(*ORDER_COLUMNS).where(F.col("pay_id") != "").dropDuplicates()
     joined = order_side.join(current, order_side["pay_id"] == current["id"], "inner")
     return joined.select(*[order_side[c] for c in ORDER_COLUMNS], *attached_payment(current))
 
