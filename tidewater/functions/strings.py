@@ -93,7 +93,8 @@ def parse_double(c: Column | str) -> Column:
     exponent; spaces around ignored. NULL for anything else (empty, ``N/A``, ``inf``, overflow)."""
     t = F.trim(_col(c))
     d = t.try_cast("double")
-    return F.when(t.rlike(_DECIMAL_TEXT) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    # The pattern admits no NaN or infinity spelling; the bound catches exponent overflow.
+    return F.when(t.rlike(_DECIMAL_TEXT) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def parse_decimal_text(c: Column | str, precision: int = 12, scale: int = 2) -> Column:

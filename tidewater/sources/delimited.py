@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+        df = df.repartition(cores, *df.columns[:2])
     return df
 
 

@@ -87,6 +87,22 @@ def with_fields(lines: DataFrame, keys: list[str], fields: Column) -> DataFrame:
     return lines.select(*keys, "value", F.explode(F.array(fields)).alias("_f"))
 
 
+def finish_parse(staged: DataFrame, keys: list[str], typed: list[Column],
+                 checks: list[tuple[Column, str]], columns: list[str]) -> "Ingested":
+    """Attach the validity flag and reason to a staged parse and build the ``Ingested``.
+
+    The reason is computed behind a one-row generator too: filters on validity then test a single
+    column, instead of carrying the whole check expression through every column alias (which makes
+    the optimizer's constraint inference grow with the square of the layout's width).
+    """
+    reason = F.struct(first_failure(checks).alias("reason"))
+    staged = staged.select(*staged.columns, F.explode(F.array(reason)).alias("_c"))
+    parsed = staged.select(*keys, "value", *typed,
+                           F.col("_c.reason").isNull().alias(VALID),
+                           F.col("_c.reason").alias(REASON))
+    return Ingested(parsed, columns, keys)
+
+
 def first_failure(checks: list[tuple[Column, str]]) -> Column:
     """The message of the first failing check, NULL when all pass. Each check is
     (passes, message)."""

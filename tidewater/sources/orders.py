@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import parse_double, parse_int, parse_long
 from tidewater.schemas import ORDER_COLUMNS, ORDER_FIELDS, ORDER_SEPARATOR
-from tidewater.sources.ingest import REASON, VALID, Ingested, with_fields, first_failure
+from tidewater.sources.ingest import Ingested, finish_parse, with_fields
 
 _PARSERS = {"bigint": parse_long, "int": parse_int, "double": parse_double}
 
@@ -29,22 +29,24 @@ def parse_orders(lines: DataFrame, keys: list[str] | None = None) -> Ingested:
     keys = keys or ["file", "line"]
     fields = F.split(F.col("value"), re.escape(ORDER_SEPARATOR), len(ORDER_FIELDS))
     staged = with_fields(lines, keys, fields)
-    typed = []
+    # The parsed numbers are produced once, behind one-row generators, so that the validity
+    # filter and the output read the same values instead of each parsing the text again. Integers
+    # and decimals go in separate steps to keep each generated method small enough to be compiled
+    # by the JVM's just-in-time compiler.
+    for group, kinds in (("_i", ("bigint", "int")), ("_d", ("double",))):
+        parsed_group = [_PARSERS[kind](F.get(F.col("_f"), i)).alias(name)
+                        for i, (name, kind) in enumerate(ORDER_FIELDS) if kind in kinds]
+        staged = staged.select(*staged.columns,
+                               F.explode(F.array(F.struct(*parsed_group))).alias(group))
+    numbers = {name: ("_i" if kind != "double" else "_d")
+               for name, kind in ORDER_FIELDS if kind != "string"}
+    typed = [F.get(F.col("_f"), i).alias(name) if kind == "string"
+             else F.col(f"{numbers[name]}.{name}").alias(name)
+             for i, (name, kind) in enumerate(ORDER_FIELDS)]
     checks = [(F.size("_f") == len(ORDER_FIELDS), "wrong field count")]
-    for i, (name, kind) in enumerate(ORDER_FIELDS):
-        raw = F.get(F.col("_f"), i)
-        if kind == "string":
-            typed.append(raw.alias(name))
-        else:
-            typed.append(_PARSERS[kind](raw).alias(name))
-    parsed = staged.select(*keys, "value", "_f", *typed)
-    for name, kind in ORDER_FIELDS:
-        if kind != "string":
-            checks.append((F.col(name).isNotNull(), f"bad {name}"))
-    reason = first_failure(checks)
-    parsed = parsed.select(*keys, "value", *ORDER_COLUMNS,
-                           reason.isNull().alias(VALID), reason.alias(REASON))
-    return Ingested(parsed, list(ORDER_COLUMNS), keys)
+    checks += [(F.col(f"{numbers[name]}.{name}").isNotNull(), f"bad {name}")
+               for name, kind in ORDER_FIELDS if kind != "string"]
+    return finish_parse(staged, keys, typed, checks, list(ORDER_COLUMNS))
 
 
 def valid_orders(lines: DataFrame) -> DataFrame:

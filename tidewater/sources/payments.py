@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.schemas import PAYMENT_COLUMNS, PAYMENT_SEPARATOR
-from tidewater.sources.ingest import REASON, VALID, Ingested, with_fields
+from tidewater.sources.ingest import Ingested, finish_parse, with_fields
 
 
 def parse_payments(lines: DataFrame, keys: list[str] | None = None) -> Ingested:
@@ -18,14 +18,9 @@ def parse_payments(lines: DataFrame, keys: list[str] | None = None) -> Ingested:
     keys = keys or ["file", "line"]
     n = len(PAYMENT_COLUMNS)
     staged = with_fields(lines, keys, F.split("value", PAYMENT_SEPARATOR, n))
-    ok = F.size("_f") == n
-    parsed = staged.select(
-        *keys, "value",
-        *[F.get(F.col("_f"), i).alias(c) for i, c in enumerate(PAYMENT_COLUMNS)],
-        ok.alias(VALID),
-        F.when(~ok, F.lit("fewer than 8 fields")).alias(REASON),
-    )
-    return Ingested(parsed, list(PAYMENT_COLUMNS), keys)
+    typed = [F.get(F.col("_f"), i).alias(c) for i, c in enumerate(PAYMENT_COLUMNS)]
+    checks = [(F.size("_f") == n, "fewer than 8 fields")]
+    return finish_parse(staged, keys, typed, checks, list(PAYMENT_COLUMNS))
 
 
 def valid_payments(lines: DataFrame) -> DataFrame:
