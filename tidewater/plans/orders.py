@@ -377,7 +377,8 @@ def order_amount_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_amount_avg(valid: DataFrame) -> DataFrame:
     """Mean of actual_amount over all valid lines (exact sum over count)."""
-    return valid.agg(F.try_divide(exact_sum("actual_amount"), F.count(F.lit(1))).alias("avg_amount"))
+    mean = F.try_divide(exact_sum("actual_amount"), F.count(F.lit(1)))
+    return valid.agg(mean.alias("avg_amount"))
 
 
 def order_amount_avg_job(spark: SparkSession, data_dir: str) -> DataFrame:

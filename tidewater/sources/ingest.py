@@ -2,8 +2,8 @@
 
 An ingest keeps every input row in one DataFrame with ``_valid`` and ``_reason`` columns, so that
 accepted rows, quarantined rows and the counters all come from one pass over the input. Writing
-stores both kinds in one table partitioned by ``ingest_status`` (``valid`` / ``rejected``): one scan, one
-write, and readers of either side prune to their folder.
+stores both kinds in one table partitioned by ``ingest_status`` (``valid`` / ``rejected``): one
+scan, one write, and readers of either side prune to their folder.
 """
 
 from __future__ import annotations
@@ -57,7 +57,8 @@ class Ingested:
         counts measured by that pass."""
         df, obs = self.counted(name)
         out = df.select(
-            F.when(F.col(VALID), F.lit("valid")).otherwise(F.lit("rejected")).alias("ingest_status"),
+            F.when(F.col(VALID), F.lit("valid")).otherwise(F.lit("rejected"))
+            .alias("ingest_status"),
             *self.keys,
             *[F.when(F.col(VALID), F.col(c)).alias(c) for c in self.columns],
             F.when(~F.col(VALID), F.col("value")).alias("value"),

@@ -125,7 +125,8 @@ def daily_sales_incremental(spark: SparkSession, source_dir: str, out_dir: str,
     daily_path, monthly_path = os.path.join(out_dir, "daily"), os.path.join(out_dir, "monthly")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        daily = daily_totals(parse_orders(batch).valid).withColumn("month", F.substring("day", 1, 7))
+        daily = daily_totals(parse_orders(batch).valid)
+        daily = daily.withColumn("month", F.substring("day", 1, 7))
         daily = daily.checkpoint(eager=True)
         additive_merge(spark, daily_path, daily, ["day"], ["total"], "month", batch_id)
         touched = daily.select("month").distinct()
