@@ -78,3 +78,22 @@ def test_positions_and_sequences_with_a_heavy_key(spark):
     hot = sorted((r.v, r.n, r.last) for r in seq if r.k == "hot")
     assert [n for _, n, _ in hot] == list(range(1, 501))
     assert [v for v, _, last in hot if last] == [499]
+
+
+def test_day_folders_are_replaced_only_where_new_data_has_days(spark):
+    from tests.rows import line_table, order_line
+    import glob
+    import os
+    import tempfile
+    # Made-up orders on two days; the second write only touches the first day.
+    first = [order_line(id=1, order_sn="A", ctime="2020-01-01 00:00:00", actual_amount="1"),
+             order_line(id=2, order_sn="B", ctime="2020-01-02 00:00:00", actual_amount="2")]
+    second = [order_line(id=3, order_sn="C", ctime="2020-01-01 09:00:00", actual_amount="3")]
+    path = os.path.join(tempfile.mkdtemp(prefix="tidewater-days-"), "orders")
+    for lines in (first, second, second):
+        current = O.current_orders(parse_orders(line_table(spark, lines)).valid)
+        O.write_orders_by_day(current, path)
+    days = sorted(os.path.basename(p) for p in glob.glob(os.path.join(path, "day=*")))
+    assert days == ["day=2020-01-01", "day=2020-01-02"]
+    got = sorted((r.day, r.order_sn) for r in spark.read.parquet(path).collect())
+    assert got == [("2020-01-01", "C"), ("2020-01-02", "B")]

@@ -458,8 +458,11 @@ def with_creation_day(current: DataFrame) -> DataFrame:
 
 def write_orders_by_day(current: DataFrame, path: str) -> None:
     """Write current orders into one folder per creation day, replacing only the day folders
-    present in ``current`` (dynamic partition overwrite)."""
-    (with_creation_day(current).repartition("day")
+    present in ``current`` (dynamic partition overwrite).
+
+    Rows are range-partitioned on (day, order_sn): a sale day that holds a large share of the
+    orders is written by several tasks, while small days share one task and one file."""
+    (with_creation_day(current).repartitionByRange("day", "order_sn")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
