@@ -95,5 +95,5 @@ def test_day_folders_are_replaced_only_where_new_data_has_days(spark):
         O.write_orders_by_day(current, path)
     days = sorted(os.path.basename(p) for p in glob.glob(os.path.join(path, "day=*")))
     assert days == ["day=2020-01-01", "day=2020-01-02"]
-    got = sorted((r.day, r.order_sn) for r in spark.read.parquet(path).collect())
+    got = sorted((r.day, r.order_sn) for r in O.read_orders_by_day(spark, path).collect())
     assert got == [("2020-01-01", "C"), ("2020-01-02", "B")]

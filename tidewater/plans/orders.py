@@ -21,7 +21,7 @@ from tidewater.functions import day_of, has_date_shape, has_datetime_shape, mont
 from tidewater.operators.aggregates import MONEY_TYPE, exact_sum, exact_sum_decimal
 from tidewater.operators.latest import latest_by_key, merge_latest
 from tidewater.operators.sequence import global_positions, group_sequence
-from tidewater.schemas import ORDER_COLUMNS
+from tidewater.schemas import ORDER_COLUMNS, ORDER_FIELDS
 from tidewater.session import work_dir
 from tidewater.sources.delimited import read_table, write_delimited
 from tidewater.sources.fs import exists, list_dir
@@ -467,10 +467,17 @@ def write_orders_by_day(current: DataFrame, path: str) -> None:
      .partitionBy("day").parquet(path))
 
 
+def read_orders_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Read the per-day order table; the schema is given so that ``day`` stays a string rather
+    than being inferred from the folder names as a date."""
+    schema = ", ".join(["day string", *[f"{n} {t}" for n, t in ORDER_FIELDS]])
+    return spark.read.schema(schema).parquet(path).select("day", *ORDER_COLUMNS)
+
+
 def orders_partitioned_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(work_dir(spark, "orders_by_day"), "orders")
     write_orders_by_day(current_orders_of(spark, data_dir), path)
-    return spark.read.parquet(path).select("day", *ORDER_COLUMNS)
+    return read_orders_by_day(spark, path)
 
 
 # ---------------------------------------------------------------------------------------------
