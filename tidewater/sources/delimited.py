@@ -26,7 +26,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, *df.columns[:2])
+        # Hash on (file, line) for line tables, on the whole row otherwise: deterministic,
+        # so a re-run task receives the same rows.
+        keys = ["file", "line"] if {"file", "line"} <= set(df.columns) else df.columns
+        df = df.repartition(cores, *keys)
     return df
 
 
