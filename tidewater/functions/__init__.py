@@ -4,6 +4,8 @@ whole-stage code generation; none evaluates Python per row."""
 from tidewater.functions.strings import (
     DATETIME_SHAPE,
     DATE_SHAPE,
+    EXACT_TIME,
+    calendar_time,
     day_of,
     has_date_shape,
     has_datetime_shape,
@@ -20,6 +22,8 @@ from tidewater.functions.strings import (
 __all__ = [
     "DATETIME_SHAPE",
     "DATE_SHAPE",
+    "EXACT_TIME",
+    "calendar_time",
     "day_of",
     "has_date_shape",
     "has_datetime_shape",

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Whole-string shape of a creation time: yyyy-MM-dd, one white-space character, HH:mm:ss.
 # Only the shape is checked: 2024-02-30 25:61:00 passes.
 DATETIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\s[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# A time written exactly as yyyy-MM-dd HH:mm:ss (a single space between date and time).
+EXACT_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Whole-string shape of a day: yyyy-MM-dd.
 DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -65,6 +67,13 @@ def has_date_shape(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(DATE_SHAPE), F.lit(False))
 
 
+def calendar_time(c: Column | str) -> Column:
+    """The timestamp of a string written exactly as ``yyyy-MM-dd HH:mm:ss`` that is a real
+    calendar time; NULL otherwise (wrong shape, or an impossible date or hour)."""
+    col = _col(c)
+    return F.when(col.rlike(EXACT_TIME), F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
 def day_of(c: Column | str) -> Column:
     """The day part (first 10 characters) of a time string."""
     return F.substring(_col(c), 1, 10)

@@ -17,7 +17,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import day_of, has_date_shape, has_datetime_shape, month_of
+from tidewater.functions import (
+    calendar_time,
+    day_of,
+    has_date_shape,
+    has_datetime_shape,
+    month_of,
+)
 from tidewater.operators.aggregates import MONEY_TYPE, exact_sum, exact_sum_decimal
 from tidewater.operators.latest import latest_by_key, merge_latest
 from tidewater.operators.sequence import global_positions, group_sequence
@@ -313,17 +319,10 @@ def late_arrivals_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals_report(valid_orders(spark, data_dir))
 
 
-_EXACT_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
-
-def _calendar_time(c: str) -> F.Column:
-    return F.when(F.col(c).rlike(_EXACT_TIME),
-                  F.try_to_timestamp(F.col(c), F.lit("yyyy-MM-dd HH:mm:ss")))
-
 
 def delivery_delay_by_courier(current: DataFrame) -> DataFrame:
     """Hours from order to actual delivery per courier, over current orders with both times real."""
-    ordered, delivered = _calendar_time("order_time"), _calendar_time("actual_delivery_time")
+    ordered, delivered = calendar_time("order_time"), calendar_time("actual_delivery_time")
     delay = (F.unix_seconds(delivered) - F.unix_seconds(ordered)) / 3600.0
     return (current.select("express_name", delay.alias("_d"))
             .where(F.col("_d").isNotNull())
@@ -511,3 +510,17 @@ def approx_distinct_buyers_per_goods(valid: DataFrame, rsd: float = 0.01) -> Dat
 
 def approx_distinct_buyers_per_goods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_buyers_per_goods(valid_orders(spark, data_dir))
+
+
+def daily_sales_by_state(valid: DataFrame) -> DataFrame:
+    """Per creation day and order state (exactly as written): lines and exact amount totals, over
+    valid lines with a well-shaped ctime. The daily totals count every state alike; this splits
+    them, e.g. to separate refunding orders from paid ones."""
+    return (valid.where(has_datetime_shape("ctime"))
+            .groupBy(day_of("ctime").alias("day"), "state")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 exact_sum("actual_amount").alias("total_amount")))
+
+
+def daily_sales_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_sales_by_state(valid_orders(spark, data_dir))

@@ -212,3 +212,10 @@ k AS (SELECT CASE WHEN value = '' THEN q
 SELECT """ + ", ".join(f"r[{i + 1}] AS {name}" for i, (name, _) in enumerate(ORDER_FIELDS)) + """
 FROM k
 """
+
+DAILY_SALES_BY_STATE_SQL = f"""
+WITH {VALID_ORDERS}
+SELECT substr(ctime, 1, 10) AS day, state, count(*) AS lines,
+       CAST(sum(CAST(actual_amount AS {MONEY})) AS DOUBLE) AS total_amount
+FROM valid_orders WHERE {SHAPED_CTIME} GROUP BY 1, 2
+"""

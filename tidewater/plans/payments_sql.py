@@ -91,3 +91,19 @@ WHERE p.bank_card <> '' AND o.buy_tel <> ''
 GROUP BY 1 HAVING count(DISTINCT o.buy_tel) >= 2
 """
 
+
+_TIME = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+
+PAYMENT_DELAY_BY_TYPE_SQL = f"""
+WITH {VALID_ORDERS}, {VALID_PAYMENTS}, {_PAYMENT_ORDER_JOIN_BODY},
+t AS (SELECT payment_type,
+        CASE WHEN regexp_full_match(ctime, {_TIME})
+             THEN try_strptime(ctime, '%Y-%m-%d %H:%M:%S') END AS o,
+        CASE WHEN regexp_full_match(payment_ctime, {_TIME})
+             THEN try_strptime(payment_ctime, '%Y-%m-%d %H:%M:%S') END AS p
+      FROM joined),
+d AS (SELECT payment_type, (epoch(p) - epoch(o)) / 3600.0 AS delay FROM t
+      WHERE o IS NOT NULL AND p IS NOT NULL)
+SELECT payment_type, count(*) AS pairs, avg(delay) AS avg_delay_hours,
+       max(delay) AS max_delay_hours FROM d GROUP BY 1
+"""
