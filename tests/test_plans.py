@@ -2,6 +2,8 @@
 jobs, pushed-down partition filters, counters that add up, and results that do not depend on
 the number of shuffle partitions."""
 
+import os
+
 import pytest
 
 from tests.compare import assert_rows_equal, spark_rows
@@ -97,3 +99,22 @@ def test_day_folders_are_replaced_only_where_new_data_has_days(spark):
     assert days == ["day=2020-01-01", "day=2020-01-02"]
     got = sorted((r.day, r.order_sn) for r in O.read_orders_by_day(spark, path).collect())
     assert got == [("2020-01-01", "C"), ("2020-01-02", "B")]
+
+
+def test_daily_table_is_written_sorted_with_plain_totals(spark, sf001):
+    import glob
+    from tidewater.plans.orders import daily_totals, read_period_table, valid_orders
+    path = work_dir(spark, "daily_text")
+    O.write_period_table(daily_totals(valid_orders(spark, sf001)), "day", path)
+    lines = []
+    for part in sorted(glob.glob(os.path.join(path.removeprefix("file:"), "part-*"))):
+        with open(part, encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    days = [ln.split("\t")[0] for ln in lines]
+    assert days == sorted(days) and len(days) == len(set(days))
+    totals = [ln.split("\t")[1] for ln in lines]
+    assert not any(t.endswith("0") and "." in t for t in totals)
+    assert not any(t.endswith(".") for t in totals)
+    back = {r.day: r.total for r in read_period_table(spark, path, "day").collect()}
+    want = {r.day: r.total for r in daily_totals(valid_orders(spark, sf001)).collect()}
+    assert back == want

@@ -193,8 +193,11 @@ def monthly_from_daily(daily: DataFrame) -> DataFrame:
 
 
 def write_period_table(df: DataFrame, key: str, path: str, mode: str = "errorifexists") -> None:
-    """Write (period, total) as tab-separated lines sorted by period."""
-    write_delimited(df, path, [key, "total"], sep="\t", mode=mode, sort_by=[key])
+    """Write (period, total) as tab-separated lines sorted by period. Totals are the exact
+    decimal sums, printed without trailing fraction zeros (350.5, 100)."""
+    plain = F.regexp_replace(F.col("total").cast("string"), r"\.0*\z|(\.[0-9]*[1-9])0+\z", "$1")
+    out = df.select(key, F.col("total"), plain.alias("_text"))
+    write_delimited(out, path, [key, "_text"], sep="\t", mode=mode, sort_by=[key])
 
 
 def read_period_table(spark: SparkSession, path: str, key: str) -> DataFrame:
