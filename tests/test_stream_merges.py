@@ -32,3 +32,12 @@ def test_latest_merge_is_order_independent_and_idempotent(spark):
             latest_merge(spark, path, df, ["k"], ["seq"], "b")
         results.append(sorted((r.k, r.seq, r.v) for r in spark.read.parquet(path).collect()))
     assert results[0] == results[1] == [("a", 3, "z"), ("b", 5, "y")]
+
+
+def test_empty_batches_leave_the_table_alone(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tidewater-merge-"), "t")
+    additive_merge(spark, path, _table(spark, []), ["k"], ["n"], "b", 0)
+    assert not os.path.exists(path)
+    additive_merge(spark, path, _table(spark, [("a", 1)]), ["k"], ["n"], "b", 1)
+    additive_merge(spark, path, _table(spark, []), ["k"], ["n"], "b", 2)
+    assert {r.k: r.n for r in read_merged(spark, path).collect()} == {"a": 1}

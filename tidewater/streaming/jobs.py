@@ -28,7 +28,13 @@ from tidewater.sources.ingest import read_ingested
 from tidewater.sources.orders import parse_orders
 from tidewater.sources.payments import parse_payments
 from tidewater.sources.traffic import parse_traffic
-from tidewater.streaming.tables import additive_merge, bucket_of, latest_merge, read_merged
+from tidewater.streaming.tables import (
+    additive_merge,
+    bucket_of,
+    latest_merge,
+    read_merged,
+    touched_values,
+)
 
 log = logging.getLogger(__name__)
 
@@ -129,8 +135,8 @@ def daily_sales_incremental(spark: SparkSession, source_dir: str, out_dir: str,
         daily = daily.withColumn("month", F.substring("day", 1, 7))
         daily = daily.checkpoint(eager=True)
         additive_merge(spark, daily_path, daily, ["day"], ["total"], "month", batch_id)
-        touched = daily.select("month").distinct()
-        stored = read_merged(spark, daily_path).join(touched, "month", "left_semi")
+        touched = touched_values(daily, "month")
+        stored = read_merged(spark, daily_path).where(F.col("month").isin(touched))
         monthly = monthly_from_daily(stored.select("day", "total")).withColumn(
             "part", F.col("month"))
         (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -177,9 +183,9 @@ def order_payment_stream_join(spark: SparkSession, orders_dir: str, payments_dir
             "bucket", bucket_of(["order_id"], STATE_BUCKETS))
         latest_merge(spark, order_state, o, ["order_sn"], ["id", "file", "line"], "bucket")
         latest_merge(spark, payment_state, p, ["order_id"], ["id", "file", "line"], "bucket")
-        touched = o.select("bucket").unionByName(p.select("bucket")).distinct()
-        os_ = spark.read.parquet(order_state).join(touched, "bucket", "left_semi")
-        ps_ = spark.read.parquet(payment_state).join(touched, "bucket", "left_semi")
+        touched = touched_values(o.select("bucket").unionByName(p.select("bucket")), "bucket")
+        os_ = spark.read.parquet(order_state).where(F.col("bucket").isin(touched))
+        ps_ = spark.read.parquet(payment_state).where(F.col("bucket").isin(touched))
         joined = os_.join(ps_, (os_["order_sn"] == ps_["order_id"]) &
                           (os_["bucket"] == ps_["bucket"]))
         out = joined.select(*[os_[c] for c in ORDER_COLUMNS],

@@ -1,8 +1,9 @@
 """Idempotent merges of a micro-batch into a partitioned table.
 
 Both merges rewrite only the partitions the batch touches (dynamic partition overwrite): the
-touched partitions are found with a semi-join, merged with the batch, frozen with a checkpoint so
-the write does not read the files it replaces, and written back.
+touched partition values are listed (their number is bounded by the partitioning), only those
+folders are read, merged with the batch, frozen with a checkpoint so the write does not read the
+files it replaces, and written back.
 
 * ``latest_merge``: per key, the row greatest in an ordering wins. Merging the same rows again
   changes nothing, so a batch re-run after a failure is harmless.
@@ -35,11 +36,17 @@ def _write_partitions(df: DataFrame, path: str, part: str) -> None:
      .partitionBy(part).parquet(path))
 
 
-def _existing(spark: SparkSession, path: str, batch_parts: DataFrame, part: str
-              ) -> DataFrame | None:
+def touched_values(batch: DataFrame, part: str) -> list:
+    """The partition values a batch touches. Bounded by the table's partitioning (a fixed number
+    of hash buckets, or calendar months), so collecting them is safe."""
+    return [r[0] for r in batch.select(part).distinct().collect()]
+
+
+def _existing(spark: SparkSession, path: str, touched: list, part: str) -> DataFrame | None:
     if not fs.exists(spark, path):
         return None
-    return spark.read.parquet(path).join(batch_parts, part, "left_semi")
+    # A literal list lets the scan prune to the touched partition folders.
+    return spark.read.parquet(path).where(F.col(part).isin(touched))
 
 
 def latest_merge(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
@@ -48,8 +55,10 @@ def latest_merge(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
     greatest in ``order`` wins. ``batch`` must carry every table column, ``part`` included."""
     checkpoint_dir(spark)
     cols = batch.columns
-    parts = batch.select(part).distinct()
-    old = _existing(spark, path, parts, part)
+    touched = touched_values(batch, part)
+    if not touched:
+        return
+    old = _existing(spark, path, touched, part)
     rows = batch if old is None else old.select(*cols).unionByName(batch)
     merged = latest_by_key(rows, keys, order, cols).select(*cols).checkpoint(eager=True)
     _write_partitions(merged, path, part)
@@ -63,8 +72,10 @@ def additive_merge(spark: SparkSession, path: str, batch: DataFrame, keys: Seque
     checkpoint_dir(spark)
     keys, measures = list(keys), list(measures)
     new = batch.select(*keys, part, *[F.col(m).alias(f"_new_{m}") for m in measures])
-    parts = new.select(part).distinct()
-    old = _existing(spark, path, parts, part)
+    touched = touched_values(new, part)
+    if not touched:
+        return
+    old = _existing(spark, path, touched, part)
     if old is None:
         merged = new.select(*keys, part, *[F.col(f"_new_{m}").alias(m) for m in measures],
                             F.lit(batch_id).cast("bigint").alias(APPLIED))
