@@ -7,15 +7,20 @@ from tidewater.functions.strings import (
     EXACT_TIME,
     calendar_time,
     day_of,
+    decimal_text_sql,
     has_date_shape,
     has_datetime_shape,
+    integer_sql,
     java_trim,
     month_of,
+    number_sql,
     parse_decimal_text,
     parse_double,
     parse_int,
     parse_long,
+    pattern_literal,
     split_drop_trailing,
+    split_drop_trailing_sql,
     strip_bom,
 )
 
@@ -25,14 +30,19 @@ __all__ = [
     "EXACT_TIME",
     "calendar_time",
     "day_of",
+    "decimal_text_sql",
     "has_date_shape",
     "has_datetime_shape",
+    "integer_sql",
     "java_trim",
     "month_of",
+    "number_sql",
     "parse_decimal_text",
     "parse_double",
     "parse_int",
     "parse_long",
+    "pattern_literal",
     "split_drop_trailing",
+    "split_drop_trailing_sql",
     "strip_bom",
 ]

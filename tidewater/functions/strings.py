@@ -39,16 +39,25 @@ def java_trim(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _CONTROL_EDGES, "")
 
 
-def split_drop_trailing(c: Column | str, separator: str) -> Column:
-    """Split on a literal separator and drop trailing empty pieces.
+def pattern_literal(separator: str) -> str:
+    """A SQL raw string literal of the pattern that matches ``separator`` literally."""
+    return "r'" + re.escape(separator) + "'"
+
+
+def split_drop_trailing_sql(expr: str, separator: str) -> str:
+    """SQL text of a split of ``expr`` on a literal separator, dropping trailing empty pieces.
 
     An empty string gives one empty piece; a string made only of separators gives no piece.
-    ``separator`` is taken literally, not as a pattern.
     """
-    s = _col(c)
-    parts = F.split(s, re.escape(separator))
-    last_filled = F.array_max(F.transform(parts, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
-    return F.when(s == "", parts).otherwise(F.slice(parts, 1, last_filled))
+    parts = f"split({expr}, {pattern_literal(separator)})"
+    last_filled = f"array_max(transform({parts}, (x, i) -> IF(x <> '', i + 1, 0)))"
+    return f"CASE WHEN {expr} = '' THEN {parts} ELSE slice({parts}, 1, {last_filled}) END"
+
+
+def split_drop_trailing(expr: str, separator: str) -> Column:
+    """Split a column (name or SQL expression) on a literal separator and drop trailing empty
+    pieces (see ``split_drop_trailing_sql``)."""
+    return F.expr(split_drop_trailing_sql(expr, separator))
 
 
 def strip_bom(c: Column | str) -> Column:
@@ -84,30 +93,47 @@ def month_of(c: Column | str) -> Column:
     return F.substring(_col(c), 1, 7)
 
 
-def parse_long(c: Column | str) -> Column:
-    """Strict 64-bit integer: optional sign and digits, spaces around ignored; NULL otherwise,
-    including on overflow."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
+def integer_sql(expr: str, sql_type: str = "bigint") -> str:
+    """SQL text of a strict integer parse of ``expr`` (a column name or SQL expression): optional
+    sign and digits, spaces around ignored; NULL otherwise, including on overflow."""
+    t = f"trim({expr})"
+    return f"CASE WHEN {t} RLIKE r'{_INTEGER_TEXT}' THEN try_cast({t} AS {sql_type}) END"
+
+
+def number_sql(expr: str) -> str:
+    """SQL text of a strict finite decimal number parse of ``expr``: optional sign, digits with an
+    optional fraction, optional exponent, spaces around ignored; NULL for anything else (empty,
+    ``N/A``, ``inf``, overflow). The pattern admits no NaN or infinity spelling; the bound
+    catches exponent overflow."""
+    t = f"trim({expr})"
+    d = f"try_cast({t} AS double)"
+    return f"CASE WHEN {t} RLIKE r'{_DECIMAL_TEXT}' AND abs({d}) < double('inf') THEN {d} END"
+
+
+def decimal_text_sql(expr: str, precision: int = 12, scale: int = 2) -> str:
+    """SQL text of a decimal number text as ``decimal(precision, scale)``, rounded half up; NULL
+    when the text is not a finite decimal number or does not fit."""
+    t = f"trim({expr})"
+    return (f"CASE WHEN {t} RLIKE r'{_DECIMAL_TEXT}' "
+            f"THEN try_cast({t} AS decimal({precision},{scale})) END")
+
+
+def parse_long(expr: str) -> Column:
+    """Strict 64-bit integer of a column name or SQL expression (see ``integer_sql``)."""
+    return F.expr(integer_sql(expr, "bigint"))
 
 
-def parse_int(c: Column | str) -> Column:
-    """Strict 32-bit integer, as ``parse_long``."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("int"))
+def parse_int(expr: str) -> Column:
+    """Strict 32-bit integer of a column name or SQL expression (see ``integer_sql``)."""
+    return F.expr(integer_sql(expr, "int"))
 
 
-def parse_double(c: Column | str) -> Column:
-    """Strict finite decimal number: optional sign, digits with an optional fraction, optional
-    exponent; spaces around ignored. NULL for anything else (empty, ``N/A``, ``inf``, overflow)."""
-    t = F.trim(_col(c))
-    d = t.try_cast("double")
-    # The pattern admits no NaN or infinity spelling; the bound catches exponent overflow.
-    return F.when(t.rlike(_DECIMAL_TEXT) & (F.abs(d) < F.lit(float("inf"))), d)
+def parse_double(expr: str) -> Column:
+    """Strict finite decimal number of a column name or SQL expression (see ``number_sql``)."""
+    return F.expr(number_sql(expr))
 
 
-def parse_decimal_text(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
-    """A decimal number text as ``decimal(precision, scale)``, rounded half up; NULL when the text
-    is not a finite decimal number or does not fit."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(_DECIMAL_TEXT), t.try_cast(f"decimal({precision},{scale})"))
+def parse_decimal_text(expr: str, precision: int = 12, scale: int = 2) -> Column:
+    """Decimal number text of a column name or SQL expression as ``decimal(precision, scale)``
+    (see ``decimal_text_sql``)."""
+    return F.expr(decimal_text_sql(expr, precision, scale))

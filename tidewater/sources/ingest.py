@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 VALID = "_valid"
@@ -78,33 +78,42 @@ def read_ingested(spark, path: str, columns: list[str], keys: list[str] | None =
     return valid, rejected
 
 
-def with_fields(lines: DataFrame, keys: list[str], fields: Column) -> DataFrame:
+def _quote(name: str) -> str:
+    return f"`{name}`"
+
+
+def with_fields(lines: DataFrame, keys: list[str], fields_sql: str) -> DataFrame:
     """``lines`` with its keys, ``value`` and the split fields as one array column ``_f``.
 
-    The array is produced by a one-element ``explode``. A filter on columns derived from ``_f``
-    can then not be pushed below the split, so the split runs once per line instead of once per
-    field check (the pushed-down validity filter would otherwise copy it into every check).
+    ``fields_sql`` is the SQL text of the split. The array is produced by a one-element
+    ``explode``: a filter on columns derived from ``_f`` can then not be pushed below the split, so
+    the split runs once per line instead of once per field check.
     """
-    return lines.select(*keys, "value", F.explode(F.array(fields)).alias("_f"))
+    return lines.selectExpr(*[_quote(k) for k in keys], "value",
+                            f"explode(array({fields_sql})) AS _f")
+
 
+def with_struct(staged: DataFrame, name: str, fields: list[tuple[str, str]]) -> DataFrame:
+    """Add column ``name``: a struct of (field, SQL text) values computed once per row behind a
+    one-row generator, so that later filters and projections read the values instead of
+    re-evaluating their expressions."""
+    body = ", ".join(f"'{field}', {sql}" for field, sql in fields)
+    return staged.selectExpr("*", f"explode(array(named_struct({body}))) AS {name}")
 
-def finish_parse(staged: DataFrame, keys: list[str], typed: list[Column],
-                 checks: list[tuple[Column, str]], columns: list[str]) -> "Ingested":
+
+def finish_parse(staged: DataFrame, keys: list[str], typed: list[str],
+                 checks: list[tuple[str, str]], columns: list[str]) -> "Ingested":
     """Attach the validity flag and reason to a staged parse and build the ``Ingested``.
 
-    The reason is computed behind a one-row generator too: filters on validity then test a single
-    column, instead of carrying the whole check expression through every column alias (which makes
-    the optimizer's constraint inference grow with the square of the layout's width).
+    ``typed`` are SQL select items of the output columns; ``checks`` are (condition that must
+    hold, message) pairs in SQL text. The reason is computed behind a one-row generator too:
+    filters on validity then test a single column, instead of carrying the whole check expression
+    through every column alias (which makes the optimizer's constraint inference grow with the
+    square of the layout's width). Building the plan from SQL text keeps it to a few calls into
+    the JVM however wide the layout is.
     """
-    reason = F.struct(first_failure(checks).alias("reason"))
-    staged = staged.select(*staged.columns, F.explode(F.array(reason)).alias("_c"))
-    parsed = staged.select(*keys, "value", *typed,
-                           F.col("_c.reason").isNull().alias(VALID),
-                           F.col("_c.reason").alias(REASON))
+    reason = "CASE " + " ".join(f"WHEN NOT ({ok}) THEN '{msg}'" for ok, msg in checks) + " END"
+    staged = with_struct(staged, "_c", [("reason", reason)])
+    parsed = staged.selectExpr(*[_quote(k) for k in keys], "value", *typed,
+                               f"_c.reason IS NULL AS {VALID}", f"_c.reason AS {REASON}")
     return Ingested(parsed, columns, keys)
-
-
-def first_failure(checks: list[tuple[Column, str]]) -> Column:
-    """The message of the first failing check, NULL when all pass. Each check is
-    (passes, message)."""
-    return F.coalesce(*[F.when(~ok, F.lit(msg)) for ok, msg in checks], F.lit(None).cast("string"))

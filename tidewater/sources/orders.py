@@ -8,16 +8,15 @@ strings included. Every order job uses this one definition of a valid order.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidewater.functions import parse_double, parse_int, parse_long
+from tidewater.functions import integer_sql, number_sql, pattern_literal
 from tidewater.schemas import ORDER_COLUMNS, ORDER_FIELDS, ORDER_SEPARATOR
-from tidewater.sources.ingest import Ingested, finish_parse, with_fields
+from tidewater.sources.ingest import Ingested, finish_parse, with_fields, with_struct
 
-_PARSERS = {"bigint": parse_long, "int": parse_int, "double": parse_double}
+def _number(i: int, kind: str) -> str:
+    raw = f"get(_f, {i})"
+    return number_sql(raw) if kind == "double" else integer_sql(raw, kind)
 
 
 def parse_orders(lines: DataFrame, keys: list[str] | None = None) -> Ingested:
@@ -27,24 +26,22 @@ def parse_orders(lines: DataFrame, keys: list[str] | None = None) -> Ingested:
     line (repeats included) and ``.rejected`` the rest with a reason.
     """
     keys = keys or ["file", "line"]
-    fields = F.split(F.col("value"), re.escape(ORDER_SEPARATOR), len(ORDER_FIELDS))
-    staged = with_fields(lines, keys, fields)
+    n = len(ORDER_FIELDS)
+    staged = with_fields(lines, keys, f"split(value, {pattern_literal(ORDER_SEPARATOR)}, {n})")
     # The parsed numbers are produced once, behind one-row generators, so that the validity
     # filter and the output read the same values instead of each parsing the text again. Integers
     # and decimals go in separate steps to keep each generated method small enough to be compiled
     # by the JVM's just-in-time compiler.
+    group_of = {}
     for group, kinds in (("_i", ("bigint", "int")), ("_d", ("double",))):
-        parsed_group = [_PARSERS[kind](F.get(F.col("_f"), i)).alias(name)
-                        for i, (name, kind) in enumerate(ORDER_FIELDS) if kind in kinds]
-        staged = staged.select(*staged.columns,
-                               F.explode(F.array(F.struct(*parsed_group))).alias(group))
-    numbers = {name: ("_i" if kind != "double" else "_d")
-               for name, kind in ORDER_FIELDS if kind != "string"}
-    typed = [F.get(F.col("_f"), i).alias(name) if kind == "string"
-             else F.col(f"{numbers[name]}.{name}").alias(name)
+        fields = [(name, _number(i, kind)) for i, (name, kind) in enumerate(ORDER_FIELDS)
+                  if kind in kinds]
+        staged = with_struct(staged, group, fields)
+        group_of.update({name: group for name, _ in fields})
+    typed = [f"get(_f, {i}) AS {name}" if kind == "string" else f"{group_of[name]}.{name} AS {name}"
              for i, (name, kind) in enumerate(ORDER_FIELDS)]
-    checks = [(F.size("_f") == len(ORDER_FIELDS), "wrong field count")]
-    checks += [(F.col(f"{numbers[name]}.{name}").isNotNull(), f"bad {name}")
+    checks = [(f"size(_f) = {n}", "wrong field count")]
+    checks += [(f"{group_of[name]}.{name} IS NOT NULL", f"bad {name}")
                for name, kind in ORDER_FIELDS if kind != "string"]
     return finish_parse(staged, keys, typed, checks, list(ORDER_COLUMNS))
 
