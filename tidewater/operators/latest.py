@@ -10,26 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   columns: Sequence[str] | None = None) -> DataFrame:
     """For each distinct ``keys`` value keep the row with the greatest ``order`` tuple.
 
-    ``order`` is compared left to right (NULLs lowest). Rows equal in ``order`` must be equal in
-    ``columns``, as exact copies are. Returns ``keys`` followed by ``columns`` (default: every
-    other column of ``df``).
+    ``order`` names columns compared left to right (NULLs lowest). Rows equal in ``order`` must be
+    equal in ``columns``, as exact copies are. Returns ``keys`` followed by ``columns`` (default:
+    every other column of ``df``). The plan is written as SQL expression text, so building it
+    costs a few calls into the JVM whatever the number of columns.
     """
     keys = list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                      F.struct(*columns).alias("_r"))
+    ranked = ", ".join([*[f"`{o}` AS _o{i}" for i, o in enumerate(order)],
+                        "struct(" + ", ".join(f"`{c}`" for c in columns) + ") AS _r"])
     return (df.groupBy(*keys)
-            .agg(F.max(ranked).alias("_best"))
-            .select(*keys, *[F.col(f"_best._r.{c}").alias(c) for c in columns]))
+            .agg(F.expr(f"max(struct({ranked}))").alias("_best"))
+            .selectExpr(*[f"`{k}`" for k in keys], *[f"_best._r.`{c}` AS `{c}`" for c in columns]))
 
 
 def merge_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str],
