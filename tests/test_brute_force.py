@@ -138,3 +138,16 @@ def test_classifier_scores_every_held_out_order(spark, sf001):
 @pytest.mark.parametrize("unused", [None])
 def test_duckdb_available(unused):
     assert duckdb.sql("SELECT 1").fetchall() == [(1,)]
+
+
+def test_classifier_held_out_auc_at_sf01(spark, data_root):
+    sf01 = data_root + "/sf0.1"
+    abnormal = duck(sf01, f"WITH {CURRENT_ORDERS} SELECT count(*) FROM current_orders "
+                          "WHERE regexp_matches(order_sn, '[01]$') AND is_err = 1")[0][0]
+    from tidewater.plans.orders import current_orders_of
+    from tidewater.session import work_dir
+    scores, auc = ML.train_and_score(current_orders_of(spark, sf01),
+                                     work_dir(spark, "classifier_test") + "/model")
+    assert scores.count() > 0
+    if abnormal >= 100:
+        assert auc is not None and auc >= 0.65
