@@ -76,8 +76,10 @@ def write_sequence_file(values: DataFrame, path: str, num_files: int | None = No
     if fs.exists(spark, path):
         raise FileExistsError(path)
     rdd = values.select(values.columns[0]).rdd
-    if num_files is not None:
-        rdd = rdd.coalesce(num_files) if num_files < rdd.getNumPartitions() else rdd
+    if num_files is not None and num_files < rdd.getNumPartitions():
+        # A shuffle rather than a plain coalesce: the upstream work stays spread over all tasks
+        # and only the writing is narrowed to ``num_files`` tasks.
+        rdd = rdd.coalesce(num_files, shuffle=True)
     pairs = rdd.map(lambda row: (None, row[0]))
     pairs.saveAsNewAPIHadoopFile(
         path,
