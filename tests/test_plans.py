@@ -118,3 +118,31 @@ def test_daily_table_is_written_sorted_with_plain_totals(spark, sf001):
     back = {r.day: r.total for r in read_period_table(spark, path, "day").collect()}
     want = {r.day: r.total for r in daily_totals(valid_orders(spark, sf001)).collect()}
     assert back == want
+
+
+def test_upserts_survive_reruns_and_any_batching(spark, sf001):
+    import tempfile
+    from pyspark.sql import functions as F
+    from tidewater.plans.orders import latest_version, upsert_orders
+    lines = read_table(spark, sf001, "order_lines")
+    cut = sorted(r.file for r in lines.select("file").distinct().collect())[300]
+    first, second = lines.where(F.col("file") < cut), lines.where(F.col("file") >= cut)
+    root = tempfile.mkdtemp(prefix="tidewater-upsert-")
+    for batch in (first, second, second):
+        upsert_orders(spark, batch, os.path.join(root, "batched"))
+    upsert_orders(spark, lines, os.path.join(root, "whole"))
+    batched = spark.read.parquet(latest_version(spark, os.path.join(root, "batched")))
+    whole = spark.read.parquet(latest_version(spark, os.path.join(root, "whole")))
+    assert_rows_equal(spark_rows(batched), spark_rows(whole))
+
+    from tidewater.plans.payments import upsert_payments
+    pays = read_table(spark, sf001, "payment_lines")
+    pcut = sorted(r.file for r in pays.select("file").distinct().collect())[300]
+    p1, p2 = pays.where(F.col("file") < pcut), pays.where(F.col("file") >= pcut)
+    a, b, c = (os.path.join(root, n) for n in ("p1", "p2", "p3"))
+    upsert_payments(spark, p1, None, a)
+    upsert_payments(spark, p2, a, b)
+    upsert_payments(spark, p2, b, c)
+    w = os.path.join(root, "pw")
+    upsert_payments(spark, pays, None, w)
+    assert_rows_equal(spark_rows(spark.read.parquet(c)), spark_rows(spark.read.parquet(w)))

@@ -38,7 +38,9 @@ def merge_latest(current: DataFrame, updates: DataFrame, keys: Sequence[str],
 
     Both frames carry ``keys``, the ``order`` columns and the payload columns, so the merge is
     associative: merging batches one by one, in any grouping, gives the same table as merging
-    them all at once, and merging a batch twice changes nothing.
+    them all at once, and merging a batch twice changes nothing. The result keeps ``current``'s
+    column order.
     """
     cols = current.columns
-    return latest_by_key(current.unionByName(updates.select(*cols)), keys, order, cols)
+    merged = latest_by_key(current.unionByName(updates.select(*cols)), keys, order, cols)
+    return merged.select(*cols)
