@@ -144,3 +144,15 @@ def test_table_export_fails_on_a_field_that_does_not_convert(spark, scratch):
     spark.createDataFrame([("x1\ty",)], "value string").write.text(bad)
     with pytest.raises(Exception):
         jdbc.export_table(spark, bad, url, "t", ["id", "name"], "\t", props)
+
+
+def test_strict_delimited_write_rejects_corrupting_fields(spark, scratch):
+    from tidewater.sources.delimited import write_delimited
+    ok = spark.createDataFrame([("a", "b\tc"), ("d", None)], "x string, y string")
+    write_delimited(ok, os.path.join(scratch, "ok"), strict=True)
+    got = sorted(r.value for r in spark.read.text(os.path.join(scratch, "ok")).collect())
+    assert got == ["a\tb\tc", "d\tnull"]
+    for bad in ([("a\tx", "b")], [("a", "line\nbreak")]):
+        df = spark.createDataFrame(bad, "x string, y string")
+        with pytest.raises(Exception):
+            write_delimited(df, os.path.join(scratch, f"bad{uuid.uuid4().hex[:6]}"), strict=True)
