@@ -22,7 +22,14 @@ from tidewater.plans.orders import daily_totals, monthly_from_daily, rollup_unio
 from tidewater.plans.payments import eligible_payments
 from tidewater.plans.text import word_count
 from tidewater.plans.traffic import traffic_totals
-from tidewater.schemas import LINE_TABLE_SCHEMA, ORDER_COLUMNS, PAYMENT_COLUMNS, TRAFFIC_COUNTERS
+from tidewater.operators.aggregates import MONEY_TYPE
+from tidewater.schemas import (
+    LINE_TABLE_SCHEMA,
+    ORDER_COLUMNS,
+    ORDER_FIELDS,
+    PAYMENT_COLUMNS,
+    TRAFFIC_COUNTERS,
+)
 from tidewater.sources import fs
 from tidewater.sources.ingest import read_ingested
 from tidewater.sources.orders import parse_orders
@@ -41,6 +48,15 @@ log = logging.getLogger(__name__)
 STATE_BUCKETS = 16
 
 
+def _table_or_empty(spark: SparkSession, path: str, schema: str,
+                    read: Callable[[str], DataFrame]) -> DataFrame:
+    """The output table at ``path``, or an empty frame of ``schema`` when no batch has written
+    any row yet (the table folder is created by the first non-empty batch)."""
+    if fs.exists(spark, path):
+        return read(path)
+    return spark.createDataFrame([], schema)
+
+
 def line_stream(spark: SparkSession, source_dir: str, max_files: int = 1) -> DataFrame:
     """A stream of line-table rows from the files arriving in ``source_dir``."""
     return (spark.readStream.schema(LINE_TABLE_SCHEMA)
@@ -77,8 +93,9 @@ def orders_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, che
 
     run_available(line_stream(spark, source_dir, max_files), process, checkpoint,
                   "orders_stream_ingest")
-    valid, _ = read_ingested(spark, table, ORDER_COLUMNS)
-    return valid
+    schema = ", ".join(["file string", "line bigint", *[f"{n} {t}" for n, t in ORDER_FIELDS]])
+    return _table_or_empty(spark, table, schema,
+                           lambda p: read_ingested(spark, p, ORDER_COLUMNS)[0])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -103,7 +120,9 @@ def traffic_stream_totals(spark: SparkSession, source_dir: str, out_dir: str, ch
 
     run_available(line_stream(spark, source_dir, max_files), process, checkpoint,
                   "traffic_stream_totals")
-    return read_merged(spark, totals).select("phone", *TRAFFIC_COUNTERS)
+    schema = ", ".join(["phone string", *[f"{c} bigint" for c in TRAFFIC_COUNTERS]])
+    return _table_or_empty(spark, totals, schema, lambda p: read_merged(spark, p).select(
+        "phone", *TRAFFIC_COUNTERS))
 
 
 def word_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -117,7 +136,8 @@ def word_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
 
     run_available(line_stream(spark, source_dir, max_files), process, checkpoint,
                   "word_count_stream")
-    return read_merged(spark, counts).select("word", "count")
+    return _table_or_empty(spark, counts, "word string, count bigint",
+                           lambda p: read_merged(spark, p).select("word", "count"))
 
 
 def daily_sales_incremental(spark: SparkSession, source_dir: str, out_dir: str,
@@ -144,8 +164,10 @@ def daily_sales_incremental(spark: SparkSession, source_dir: str, out_dir: str,
 
     run_available(line_stream(spark, source_dir, max_files), process, checkpoint,
                   "daily_sales_incremental")
-    daily = read_merged(spark, daily_path).select("day", "total")
-    monthly = spark.read.parquet(monthly_path).select("month", "total")
+    daily = _table_or_empty(spark, daily_path, f"day string, total {MONEY_TYPE}",
+                            lambda p: read_merged(spark, p).select("day", "total"))
+    monthly = _table_or_empty(spark, monthly_path, f"month string, total {MONEY_TYPE}",
+                              lambda p: spark.read.parquet(p).select("month", "total"))
     return rollup_union(daily, monthly)
 
 
