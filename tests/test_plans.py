@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.compare import assert_rows_equal, spark_rows
+from tests.rows import line_table, order_line
 from tidewater.operators.sequence import global_positions, group_sequence
 from tidewater.plans import orders as O
 from tidewater.plans import payments as P
@@ -146,3 +147,23 @@ def test_upserts_survive_reruns_and_any_batching(spark, sf001):
     w = os.path.join(root, "pw")
     upsert_payments(spark, pays, None, w)
     assert_rows_equal(spark_rows(spark.read.parquet(c)), spark_rows(spark.read.parquet(w)))
+
+
+def test_refund_share_counts_each_order_once_in_its_latest_state(spark):
+    # Made-up orders: A is paid first and refunding in a later line; B has an empty after-sales
+    # state, so its line is rejected and it is no current order; C is finished but under
+    # after-sales; E is plainly finished; D is another goods.
+    lines = [order_line(id=1, order_sn="A", goods_id=7, state="PAID", actual_amount="5"),
+             order_line(id=2, order_sn="B", goods_id=7, state="FINISHED", after_sales_state="",
+                        actual_amount="2"),
+             order_line(id=5, order_sn="E", goods_id=7, state="FINISHED", actual_amount="3"),
+             order_line(id=3, order_sn="C", goods_id=7, state="FINISHED", after_sales_state="1",
+                        actual_amount="1.25"),
+             order_line(id=4, order_sn="D", goods_id=8, state="REFUNDING", actual_amount="4"),
+             order_line(id=1, order_sn="A", goods_id=7, state="REFUNDING", actual_amount="5")]
+    current = O.current_orders(parse_orders(line_table(spark, lines)).valid)
+    got = {r["goods_id"]: r.asDict() for r in O.refund_share_by_goods(current).collect()}
+    assert got[7] == {"goods_id": 7, "orders": 3, "refund_orders": 2, "refund_share": 2 / 3,
+                      "refund_amount": 6.25}
+    assert got[8] == {"goods_id": 8, "orders": 1, "refund_orders": 1, "refund_share": 1.0,
+                      "refund_amount": 4.0}

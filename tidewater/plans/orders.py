@@ -527,3 +527,26 @@ def daily_sales_by_state(valid: DataFrame) -> DataFrame:
 
 def daily_sales_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_sales_by_state(valid_orders(spark, data_dir))
+
+
+def refund_share_by_goods(current: DataFrame) -> DataFrame:
+    """Per goods_id over current orders: orders, orders in refund or after-sales, their share and
+    their exact amount total.
+
+    An order counts as refunded when its state is REFUNDING or its after_sales_state is set and
+    non-zero. One grouped aggregate with partial aggregation, so a goods_id holding a large share
+    of all orders is reduced within each partition before the shuffle.
+    """
+    refunded = ((F.col("state") == "REFUNDING")
+                | (F.coalesce(F.col("after_sales_state"), F.lit(0)) != 0))
+    return (current.groupBy("goods_id")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(refunded).alias("refund_orders"),
+                 exact_sum(F.when(refunded, F.col("actual_amount"))).alias("refund_amount"))
+            .select("goods_id", "orders", "refund_orders",
+                    (F.col("refund_orders") / F.col("orders")).alias("refund_share"),
+                    "refund_amount"))
+
+
+def refund_share_by_goods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refund_share_by_goods(current_orders_of(spark, data_dir))

@@ -219,3 +219,16 @@ SELECT substr(ctime, 1, 10) AS day, state, count(*) AS lines,
        CAST(sum(CAST(actual_amount AS {MONEY})) AS DOUBLE) AS total_amount
 FROM valid_orders WHERE {SHAPED_CTIME} GROUP BY 1, 2
 """
+
+REFUND_SHARE_BY_GOODS_SQL = f"""
+WITH {CURRENT_ORDERS}, r AS (
+  SELECT goods_id, actual_amount,
+         (state = 'REFUNDING' OR coalesce(after_sales_state, 0) <> 0) AS refunded
+  FROM current_orders
+)
+SELECT goods_id, count(*) AS orders, count(*) FILTER (WHERE refunded) AS refund_orders,
+       (count(*) FILTER (WHERE refunded)) / count(*) AS refund_share,
+       CAST(sum(CASE WHEN refunded THEN CAST(actual_amount AS {MONEY}) END) AS DOUBLE)
+         AS refund_amount
+FROM r GROUP BY 1
+"""
