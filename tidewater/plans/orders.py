@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +71,18 @@ def write_orders_table(ingested: Ingested, path: str, mode: str = "errorifexists
     return counts
 
 
-def current_orders(valid: DataFrame) -> DataFrame:
-    """One row per order_sn: the latest arrived valid line (file, line and 48 fields)."""
+def current_orders(valid: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per order_sn: the latest arrived valid line (file, line and 48 fields).
+
+    ``columns`` optionally names the order fields a caller needs; order_sn is always kept. The
+    merge carries its payload through the shuffle as one struct, which the optimizer does not
+    prune, so a report over a few fields should name them rather than ship every field (remarks
+    included) to throw most of them away.
+    """
+    wanted = ORDER_COLUMNS if columns is None else [
+        c for c in ORDER_COLUMNS if c == "order_sn" or c in set(columns)]
     return latest_by_key(valid, ["order_sn"], ["file", "line"],
-                         ["file", "line", *ORDER_COLUMNS]).select("file", "line", *ORDER_COLUMNS)
+                         ["file", "line", *wanted]).select("file", "line", *wanted)
 
 
 def upsert_orders(spark: SparkSession, lines: DataFrame, table_dir: str,
@@ -125,8 +134,9 @@ def order_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(version).select(*ORDER_COLUMNS)
 
 
-def current_orders_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_orders(valid_orders(spark, data_dir))
+def current_orders_of(spark: SparkSession, data_dir: str,
+                      columns: Sequence[str] | None = None) -> DataFrame:
+    return current_orders(valid_orders(spark, data_dir), columns)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -284,7 +294,8 @@ def monthly_sales_by_province(current: DataFrame) -> DataFrame:
 
 
 def monthly_sales_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_sales_by_province(current_orders_of(spark, data_dir))
+    return monthly_sales_by_province(
+        current_orders_of(spark, data_dir, ["province", "ctime", "actual_amount"]))
 
 
 def buyer_order_summary(current: DataFrame) -> DataFrame:
@@ -299,7 +310,8 @@ def buyer_order_summary(current: DataFrame) -> DataFrame:
 
 
 def buyer_order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buyer_order_summary(current_orders_of(spark, data_dir))
+    return buyer_order_summary(
+        current_orders_of(spark, data_dir, ["buy_tel", "ctime", "actual_amount"]))
 
 
 def _calendar_date(c) -> F.Column:
@@ -335,7 +347,8 @@ def delivery_delay_by_courier(current: DataFrame) -> DataFrame:
 
 
 def delivery_delay_by_courier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_delay_by_courier(current_orders_of(spark, data_dir))
+    return delivery_delay_by_courier(current_orders_of(
+        spark, data_dir, ["express_name", "order_time", "actual_delivery_time"]))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -549,4 +562,5 @@ def refund_share_by_goods(current: DataFrame) -> DataFrame:
 
 
 def refund_share_by_goods_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refund_share_by_goods(current_orders_of(spark, data_dir))
+    return refund_share_by_goods(current_orders_of(
+        spark, data_dir, ["goods_id", "state", "after_sales_state", "actual_amount"]))

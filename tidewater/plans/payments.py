@@ -205,7 +205,7 @@ def card_sharing_buyers(current_orders_df: DataFrame, current_payments_df: DataF
 
 
 def card_sharing_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return card_sharing_buyers(current_orders(valid_orders(spark, data_dir)),
+    return card_sharing_buyers(current_orders(valid_orders(spark, data_dir), ["buy_tel"]),
                                current_payments(valid_payments(spark, data_dir)))
 
 
@@ -232,7 +232,8 @@ def order_identity_clusters(current_orders_df: DataFrame, current_payments_df: D
 
 
 def order_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_identity_clusters(current_orders(valid_orders(spark, data_dir)),
+    return order_identity_clusters(current_orders(valid_orders(spark, data_dir),
+                                                  ["buy_tel", "consignee_tel"]),
                                    current_payments(valid_payments(spark, data_dir)))
 
 
