@@ -37,6 +37,11 @@ CATEGORY_FIELDS = ["state", "express_type", "express_name", "pay_type", "provinc
 TIME_FIELDS = ["confirm_time", "agreed_delivery_time", "actual_delivery_time",
                "confirm_receipt_time"]
 
+# The order fields the features are computed from; only these go through the current-order merge.
+SOURCE_FIELDS = [*AMOUNT_FIELDS, *COUNT_FIELDS, *CATEGORY_FIELDS, *TIME_FIELDS,
+                 "goods_total_amount", "shop_discount", "actual_amount", "buy_msg",
+                 "merchant_remark", "remark", "buy_tel", "consignee_tel", "is_err"]
+
 
 def is_held_out(order_sn: str = "order_sn") -> F.Column:
     """Held-out orders: order numbers ending in 0 or 1."""
@@ -98,5 +103,5 @@ def train_and_score(orders: DataFrame, model_path: str) -> tuple[DataFrame, floa
 
 def abnormal_order_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = os.path.join(work_dir(spark, "abnormal_orders"), "model")
-    scores, _ = train_and_score(current_orders_of(spark, data_dir), model_path)
+    scores, _ = train_and_score(current_orders_of(spark, data_dir, SOURCE_FIELDS), model_path)
     return scores
