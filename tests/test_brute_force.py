@@ -14,6 +14,7 @@ from tidewater.plans import orders as O
 from tidewater.plans import payments as P
 from tidewater.plans import text as TX
 from tidewater.plans import traffic as TR
+from tidewater.operators.components import bipartite_components
 from tidewater.plans.orders_sql import CURRENT_ORDERS, SHAPED_CTIME, VALID_ORDERS
 from tidewater.plans.payments_sql import CURRENT_PAYMENTS
 from tidewater.plans.traffic_sql import VALID_TRAFFIC
@@ -70,6 +71,23 @@ def test_identity_clusters_small(spark):
     assert got == {"A": ("A", 4), "B": ("A", 4), "C": ("A", 4), "D": ("A", 4), "E": ("E", 1)}
 
 
+@pytest.mark.parametrize("hot_min_rows", [1, 10**9])
+def test_components_with_a_heavy_attribute_and_a_long_chain(spark, hot_min_rows):
+    # Made-up graph: items 0-99 share one attribute, 100-160 form a chain through pairwise
+    # attributes, 161-199 stand alone; with hot_min_rows=1 every shared key is salted.
+    nodes = [f"i{n:03d}" for n in range(200)]
+    edges = [(nodes[n], "heavy") for n in range(100)]
+    edges += [(nodes[n], f"c{n}") for n in range(100, 160)]
+    edges += [(nodes[n + 1], f"c{n}") for n in range(100, 160)]
+    edges += [(nodes[5], "heavy"), (nodes[170], "lonely")]
+    links = [(a, b) for (a, x) in edges for (b, y) in edges if x == y and a < b]
+    want = {n: c for n, (c, _) in _components(nodes, links).items()}
+    items = spark.createDataFrame([(n,) for n in nodes], "item string")
+    got = bipartite_components(items, spark.createDataFrame(edges, "item string, attr string"),
+                               hot_min_rows=hot_min_rows, salts=4)
+    assert {r.item: r.component for r in got.collect()} == want
+
+
 def test_identity_clusters_match_union_find(spark, sf001):
     orders = duck(sf001, f"WITH {CURRENT_ORDERS} SELECT order_sn, buy_tel, consignee_tel "
                          "FROM current_orders")
