@@ -51,6 +51,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+class PrefixSums:
+    """Polynomial hashes of any substrings of ``text``, from prefix sums."""
+
+    def __init__(self, text: bytes, values: np.ndarray = np.arange(1, 257, dtype=np.uint64)) -> None:
+        data = np.frombuffer(text, dtype=np.uint8)
+        _POWERS.grow(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(values[data] * _POWERS.up[:len(data)], out=self.sums[1:])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * _POWERS.down[starts]
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """One 64-bit hash per word of ``text`` (UTF-8), in order."""
     data = np.frombuffer(text, dtype=np.uint8)
@@ -58,15 +71,12 @@ def word_hashes(text: bytes) -> np.ndarray:
         return np.empty(0, dtype=np.uint64)
     edge = np.diff(np.concatenate(([True], _IS_SPACE[data], [True])).view(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
-    _POWERS.grow(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER[data] * _POWERS.up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _POWERS.down[starts])
+    return mix(PrefixSums(text, _LOWER).between(starts, ends))
 
 
-def shingle_hashes(text: bytes, width: int = WORDS_PER_SHINGLE) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``width`` words; a shorter text is one shingle, and a
-    text without words has none."""
+def shingle_run(text: bytes, width: int = WORDS_PER_SHINGLE) -> np.ndarray:
+    """Hashes of the runs of ``width`` words, in order and with repeats; a shorter text is one shingle,
+    and a text without words has none."""
     words = word_hashes(text)
     if not len(words):
         return words
@@ -76,7 +86,12 @@ def shingle_hashes(text: bytes, width: int = WORDS_PER_SHINGLE) -> np.ndarray:
     for step in range(1, width):
         rolled *= np.uint64(_BASE)
         rolled += words[step:step + count]
-    return np.unique(mix(rolled))
+    return mix(rolled)
+
+
+def shingle_hashes(text: bytes, width: int = WORDS_PER_SHINGLE) -> np.ndarray:
+    """The text's shingle set: the sorted distinct hashes of ``shingle_run``."""
+    return np.unique(shingle_run(text, width))
 
 
 def jaccard_counts(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
