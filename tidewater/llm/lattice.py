@@ -80,8 +80,9 @@ class LatticeBuilder:
                          for piece in map(vocabulary.pieces.__getitem__, own)], dtype=np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(own, dtype=np.int32)[order]
-        self.seen = np.zeros(1 << 20, dtype=bool)  # rules out most strings that are no piece
-        self.seen[keys >> np.uint64(44)] = True
+        # Keys are grouped by their first 20 bits: most strings that are no piece meet an empty group.
+        groups = np.bincount(self.keys >> np.uint64(44), minlength=1 << 20)
+        self.seen, self.first, self.crowd = groups > 0, (np.cumsum(groups) - groups).astype(np.int32), int(groups.max())
         self.longest = max(len(vocabulary.pieces[i]) for i in own)
 
     @staticmethod
@@ -97,10 +98,15 @@ class LatticeBuilder:
             if not len(at):
                 break
             keys = self._hashes(sums, at + 1, size)
-            likely = np.flatnonzero(self.seen[keys >> np.uint64(44)])
-            slot = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
-            hit = self.keys[slot] == keys[likely]
-            found.append((at[likely[hit]], np.full(hit.sum(), size), self.ids[slot[hit]]))
+            group = (keys >> np.uint64(44)).astype(np.int32)
+            likely = np.flatnonzero(self.seen[group])
+            keys, slot, end = keys[likely], self.first[group[likely]], at[likely]
+            for step in range(self.crowd):
+                near = np.minimum(slot + step, len(self.keys) - 1)
+                hit = self.keys[near] == keys
+                found.append((end[hit], np.full(np.count_nonzero(hit), size), self.ids[near[hit]]))
+                if step + 1 < self.crowd:
+                    keys, slot, end = keys[~hit], slot[~hit], end[~hit]
         ends, sizes, pieces = map(np.concatenate, zip(*found, strict=True))
         # Characters without a piece of their own are spelled byte by byte.
         first = (np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80

@@ -14,11 +14,14 @@ and text get the same pieces; texts may have any length.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.lattice import LatticeBuilder, Vocabulary, default_model, read_vocabulary
@@ -43,8 +46,8 @@ class Sampler:
         """Piece ids of each text. ``keys`` seed the draws."""
         chunks = [_CHUNK.findall(f" {text}") if text else [] for text in texts]
         lengths = np.array([len(found) for found in chunks])
-        known: dict[str, int] = {}
-        words = np.array([known.setdefault(word, len(known)) for found in chunks for word in found], dtype=np.int64)
+        known: dict[str, int] = defaultdict(count().__next__)  # numbers each distinct chunk
+        words = np.fromiter(map(known.__getitem__, chain.from_iterable(chunks)), np.int32, lengths.sum())
         if not len(words):
             return [np.empty(0, dtype=np.int32) for _ in texts]
         lattices = self.builder.build([word.encode() for word in known])
@@ -60,14 +63,16 @@ class Sampler:
         active, drawn = np.argsort(words, kind="stable"), []
         node = lattices.last[words[active]]
         steps = np.zeros(len(words), dtype=np.int64)
+        seed = seed[active]
         while len(active):
-            chance = (mix(seed[active] + np.uint64(len(drawn))) >> np.uint64(11)) * 2.0 ** -53
+            seed = seed * np.uint64(6364136223846793005) + np.uint64(1442695040888963407)
+            chance = (seed >> np.uint64(11)) * 2.0 ** -53
             edge = np.searchsorted(bounds, node + chance, side="right")
             drawn.append((active, lattices.pieces[edge]))
             steps[active] += 1
             node = lattices.starts[edge]
             on = node >= 0
-            active, node = active[on], node[on]
+            active, node, seed = active[on], node[on], seed[on]
         ends = np.cumsum(steps)
         out = np.empty(ends[-1], dtype=np.int32)
         for step, (at, pieces) in enumerate(drawn, 1):
@@ -82,29 +87,33 @@ def decode_pieces(ids: np.ndarray, pieces: list[bytes | None]) -> str:
 
 def encode(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", seed: int = 0,
            sharpness: float = SHARPNESS, model: str | None = None) -> DataFrame:
-    """(row, pieces): each document as a struct and the piece ids of one sampled segmentation."""
+    """(row, pieces, lossless): each document as a struct, the piece ids of one sampled segmentation, and
+    whether decoding them gave back the text."""
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model or default_model()))
 
     def sample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        sampler = Sampler(shared.value, sharpness)
+        sampler, table = Sampler(shared.value, sharpness), shared.value.pieces
         for keys, texts in batches:
-            out, some, waiting = [], [], 0
-            keys = keys.to_pylist()
-            for at in range(len(texts)):
-                some.append(texts[at].as_py())
-                waiting += len(some[-1] or "")
-                if waiting >= _CHARACTERS_AT_ONCE or at == len(texts) - 1:
-                    out.extend(sampler.encode(some, keys[at + 1 - len(some):at + 1]))
-                    some, waiting = [], 0
-            offsets = np.concatenate(([0], np.cumsum([len(ids) for ids in out]))).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(out) if out else pa.array([], pa.int32()))
-
-    sampled = F.arrow_udf(sample, "array<int>")
-    return docs.select(payload(docs), sampled(F.xxhash64(F.lit(seed), doc_id), text).alias("pieces"))
-
-
-def decode(encoded: DataFrame, pieces: str = "pieces", model: str | None = None):
-    """Column function from piece ids to text, for the vocabulary of ``model``."""
+            start, waiting = 0, 0
+            for at, size in enumerate(pc.fill_null(pc.utf8_length(texts), 0).to_pylist(), 1):
+                waiting += size
+                if waiting < _CHARACTERS_AT_ONCE and at < len(texts):
+                    continue
+                some = texts[start:at].to_pylist()
+                out = sampler.encode(some, keys[start:at].to_pylist())
+                same = [decode_pieces(ids, table) == (value or "") for ids, value in zip(out, some, strict=True)]
+                offsets = np.concatenate(([0], np.cumsum([len(ids) for ids in out]))).astype(np.int32)
+                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, np.concatenate(out)), pa.array(same)],
+                                                 names=["pieces", "lossless"])
+                start, waiting = at, 0
+
+    sampled = F.arrow_udf(sample, "pieces array<int>, lossless boolean")
+    return (docs.select(payload(docs), sampled(F.xxhash64(F.lit(seed), doc_id), text).alias("found"))
+            .select("row", "found.*"))
+
+
+def decode(encoded: DataFrame, pieces: str = "pieces", model: str | None = None) -> Column:
+    """Column of the texts that ``pieces`` stand for in the vocabulary of ``model``; null stays null."""
     shared = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(model or default_model()).pieces)
 
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -117,6 +126,5 @@ def decode(encoded: DataFrame, pieces: str = "pieces", model: str | None = None)
 
 def sampled_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every row of ``documents``, and whether decoding them gives back the text."""
-    encoded = encode(read_documents(spark, data_dir).select("doc_id", "text"))
-    return encoded.select("row.doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                          (decode(encoded) == F.coalesce("row.text", F.lit(""))).alias("lossless"))
+    return encode(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "row.doc_id", F.size("pieces").alias("n_pieces"), "pieces", "lossless")
