@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.graph import components
@@ -38,6 +38,8 @@ DEPTH = 8
 NEIGHBOURS = 16
 # The signatures of two documents at the wanted similarity agree less than this once in 10^8 times.
 LEAST_AGREEMENT = 0.5
+LIKELY_AGREEMENT = 0.8
+FILTER_BITS = 1 << 24
 
 
 def signatures(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -69,7 +71,7 @@ def signatures(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 
 def candidates(signed: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Distinct pairs (a, b) that are close in some tree's order and whose signatures agree enough."""
+    """Distinct pairs (a, b, agreement) that are close in some tree's order and whose signatures agree enough."""
     kind = signed.schema["id"].dataType.simpleString()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,25 +85,61 @@ def candidates(signed: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
             first = np.array([f"{t}:".encode() + k[:4] for t, k in
                               zip(table["tree"].to_pylist(), table["key"].to_pylist(), strict=True)])
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(len(first), -1)
-            low, high = [], []
+            low, high, agreed = [], [], []
             for lag in range(1, min(neighbours, len(first) - 1) + 1):
                 at = np.flatnonzero(first[lag:] == first[:-lag]) + lag
                 at = at[at >= old]
-                near = at[(sketch[at] == sketch[at - lag]).mean(axis=1) >= LEAST_AGREEMENT]
+                share = (sketch[at] == sketch[at - lag]).mean(axis=1)
+                near = at[share >= LEAST_AGREEMENT]
                 low.append(near - lag)
                 high.append(near)
+                agreed.append(share[share >= LEAST_AGREEMENT])
             if low:
                 yield pa.record_batch([table["id"].take(np.concatenate(low)).combine_chunks(),
-                                       table["id"].take(np.concatenate(high)).combine_chunks()], names=["a", "b"])
+                                       table["id"].take(np.concatenate(high)).combine_chunks(),
+                                       pa.array(np.concatenate(agreed))], names=["a", "b", "agreement"])
 
     ordered = (signed.select("id", "sketch", F.posexplode("orders").alias("tree", "key"))
                .repartitionByRange("tree", "key").sortWithinPartitions("tree", "key"))
-    return (ordered.mapInArrow(walk, f"a {kind}, b {kind}")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct())
+    return (ordered.mapInArrow(walk, f"a {kind}, b {kind}, agreement double")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agreement")
+            .where("a != b").distinct())
+
+
+def _texts_of(pairs: DataFrame, docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """The rows of ``docs`` (id, text) that occur in ``pairs``, and a few more. A bitmap of hashed identifiers,
+    of at most ``bits`` bits, goes to every task, so the texts of all other documents are not shuffled."""
+    def place(of: str) -> list[Column]:
+        return [F.expr(f"pmod(xxhash64({of}), {bits}L) div 64").alias("word"),
+                F.expr(f"shiftleft(1L, cast(pmod(xxhash64({of}), 64L) as int))").alias("bit")]
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    bitmap = ends.select(*place("id")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    word, bit = place("id")
+    return (docs.select("*", word, bit).join(F.broadcast(bitmap), "word")
+            .where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("id", "text"))
+
+
+def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) that connect all that the confirmed ones of ``pairs`` would connect.
+
+    In a large group most pairs say nothing new. So each document is first compared with one likely partner,
+    that of the least identifier, which joins most of a group; then all pairs are compared that still lie between
+    different groups.
+    """
+    likely = (pairs.where(F.col("agreement") >= LIKELY_AGREEMENT).groupBy("b").agg(F.min("a").alias("a"))
+              .select("a", "b"))
+    first = stored(confirmed(likely, texts), "links")
+    groups = stored(components(first), "first-groups")
+    left = groups.select(F.col("node").alias("a"), F.col("component").alias("p"))
+    right = groups.select(F.col("node").alias("b"), F.col("component").alias("q"))
+    between = (pairs.join(left, "a", "left").join(right, "b", "left")
+               .where(F.coalesce("p", "a") != F.coalesce("q", "b")).select("a", "b"))
+    return first.union(confirmed(stored(between, "open-pairs"), texts))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets have ``percent`` % of their union in common.
+    """Those of the distinct pairs (a, b) whose full shingle sets have ``percent`` % of their union in common.
     ``docs`` has (id, text). The text of ``a`` travels once and meets all its partners."""
     kind = docs.schema["id"].dataType.simpleString()
 
@@ -135,8 +173,8 @@ def near_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     classes = stored(signed.where("same IS NOT NULL AND id IS NOT NULL").groupBy("same").agg(
         F.min(F.struct("id", "orders", "sketch")).alias("first")).select("same", "first.*"), "classes")
     pairs = stored(candidates(classes), "candidates")
-    links = confirmed(pairs, docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
-    groups = components(links)
+    texts = stored(_texts_of(pairs, docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))), "pair-texts")
+    groups = components(linked(pairs, texts))
     grouped = stored(classes.select("same", "id").join(groups, F.col("id") == F.col("node"), "left")
                      .select("same", F.coalesce("component", "id").alias("component")), "class-groups")
     return (signed.join(grouped, "same", "left")
