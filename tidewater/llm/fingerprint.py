@@ -116,7 +116,8 @@ def beside_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             .sortWithinPartitions("range", "guest", F.col("id").desc_nulls_last(), F.xxhash64("text")))
 
 
-def compared_with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def compared_with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                       rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """For each document: its fingerprint, that of an edited text whose second half is the beginning of the
     next document, and the likeness of its own to the edited text's and to the next document's."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +144,7 @@ def compared_with_next(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     result = pa.schema([("id", pa.int32() if kind == "int" else pa.int64()), ("n_chars", pa.int64()),
                         ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
                         ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
-    return beside_next(docs, text, doc_id).mapInArrow(
+    return beside_next(docs, text, doc_id, rows_per_range).mapInArrow(
         compare, f"id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double")
 
