@@ -24,5 +24,12 @@ def exact_sum_decimal(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Exact sum of a double amount column, returned as double."""
-    return exact_sum_decimal(c).cast("double")
+    """Sum of a double amount column, returned as double; no amount is left out.
+
+    Ordinary amounts are summed exactly as decimals. What a decimal can't hold, amounts of 1e15 and more
+    and fractions below its scale, is summed as double beside them.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    whole = F.when(F.abs(col) < 1e15, money(col))
+    rest = col - F.coalesce(whole.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(whole).cast("double"), F.lit(0.0)) + F.sum(rest)
