@@ -18,6 +18,7 @@ the data size. The answer does not depend on which keys are treated as hot.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -61,13 +62,13 @@ def _salted_lookup(rows: DataFrame, key: str, table: DataFrame, table_key: str,
             .drop(salted_rows["_salt"]).drop(copies["_salt"]))
 
 
-def bipartite_components(items: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         hot_min_rows: int = 100_000, salts: int | None = None) -> DataFrame:
+def bipartite_components(items: DataFrame, edges: DataFrame, hot_min_rows: int = 100_000,
+                         salts: int | None = None) -> DataFrame:
     """Label every item with the least item id of its connected component.
 
     ``items`` has column ``item`` (string ids, unique); ``edges`` has ``item`` and ``attr``.
-    Returns (item, component). Stops when no label changes; fails if that takes more than
-    ``max_rounds`` rounds rather than return a partial answer. Keys held by more than
+    Returns (item, component). Stops when no label changes; labels only ever decrease, so
+    that happens. Keys held by more than
     ``hot_min_rows`` rows (and more than total / 10,000) are spread over ``salts`` partitions
     (default: the session's shuffle partition count).
     """
@@ -80,7 +81,7 @@ def bipartite_components(items: DataFrame, edges: DataFrame, max_rounds: int = 1
     # No key can be hot in a table of at most hot_min_rows rows: then the plain joins are used.
     hot_attrs = (_hot_keys(edges, "attr", n_edges, hot_min_rows).checkpoint(eager=True)
                  if n_edges > hot_min_rows else None)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         attr_min = (edges.join(labels, "item")
                     .groupBy("attr").agg(F.min("label").alias("_al")))
         via_attr = (_salted_lookup(edges, "attr", attr_min.withColumnRenamed("attr", "_a"), "_a",
@@ -106,4 +107,3 @@ def bipartite_components(items: DataFrame, edges: DataFrame, max_rounds: int = 1
         log.info("components: round %d, labels changed: %d", round_no, changed)
         if changed == 0:
             return labels.select("item", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

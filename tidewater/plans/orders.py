@@ -109,21 +109,21 @@ def upsert_orders(spark: SparkSession, lines: DataFrame, table_dir: str,
     return target
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[str]:
-    return [d for d in list_dir(spark, table_dir)
-            if os.path.basename(d).startswith("v") and exists(spark, d + "/_SUCCESS")]
+def _versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Version folders by number, complete or not."""
+    names = {os.path.basename(d): d for d in list_dir(spark, table_dir)}
+    return {int(name[1:]): d for name, d in names.items() if name[:1] == "v" and name[1:].isdigit()}
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Newest complete version folder of a versioned table, or None."""
-    v = _versions(spark, table_dir)
-    return v[-1] if v else None
+    found = _versions(spark, table_dir)
+    return next((found[n] for n in sorted(found, reverse=True) if exists(spark, found[n] + "/_SUCCESS")), None)
 
 
 def next_version(spark: SparkSession, table_dir: str) -> str:
-    latest = latest_version(spark, table_dir)
-    n = int(os.path.basename(latest)[1:]) + 1 if latest else 1
-    return os.path.join(table_dir, f"v{n:05d}")
+    """A new version folder. The number of a version that a stopped merge left incomplete is not used again."""
+    return os.path.join(table_dir, f"v{max(_versions(spark, table_dir), default=0) + 1:05d}")
 
 
 def order_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
