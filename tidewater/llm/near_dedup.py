@@ -8,6 +8,9 @@ without a limit on its size. Neighbours whose signatures are not clearly unlike
 link is confirmed on the full shingle sets of both texts, and connected components of the links are the
 groups.
 
+In a large group most candidates say nothing new. So the next neighbours of a few trees are compared first,
+which chains most of each group together; all trees then propose only pairs that lie between different groups.
+
 A link between documents of similarity s is missed only if no tree brings them near each other. With the
 first value alone that has probability (1 - s)^trees, below 1e-9 at 0.75; for documents that also share
 their shingles with thousands of others it is higher, and other links of the group cover for it.
@@ -39,6 +42,7 @@ NEIGHBOURS = 16
 # The signatures of two documents at the wanted similarity agree less than this once in 10^8 times.
 LEAST_AGREEMENT = 0.5
 LIKELY_AGREEMENT = 0.8
+CHAINED_TREES = 3
 FILTER_BITS = 1 << 24
 
 
@@ -70,8 +74,9 @@ def signatures(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             .mapInArrow(sign, f"id {kind}, n_shingles long, same binary, orders array<binary>, sketch binary"))
 
 
-def candidates(signed: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Distinct pairs (a, b, agreement) that are close in some tree's order and whose signatures agree enough."""
+def candidates(signed: DataFrame, neighbours: int = NEIGHBOURS, least_agreement: float = LEAST_AGREEMENT) -> DataFrame:
+    """Distinct pairs (a, b) of different ``group`` that are close in some tree's order and whose signatures
+    agree enough. ``signed`` has (id, group, orders, sketch)."""
     kind = signed.schema["id"].dataType.simpleString()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,26 +89,23 @@ def candidates(signed: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
             before = table.slice(max(0, table.num_rows - neighbours))
             first = np.array([f"{t}:".encode() + k[:4] for t, k in
                               zip(table["tree"].to_pylist(), table["key"].to_pylist(), strict=True)])
+            group = table["group"].dictionary_encode().combine_chunks().indices.to_numpy()
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(len(first), -1)
-            low, high, agreed = [], [], []
+            low, high = [], []
             for lag in range(1, min(neighbours, len(first) - 1) + 1):
-                at = np.flatnonzero(first[lag:] == first[:-lag]) + lag
+                at = np.flatnonzero((first[lag:] == first[:-lag]) & (group[lag:] != group[:-lag])) + lag
                 at = at[at >= old]
-                share = (sketch[at] == sketch[at - lag]).mean(axis=1)
-                near = at[share >= LEAST_AGREEMENT]
+                near = at[(sketch[at] == sketch[at - lag]).mean(axis=1) >= least_agreement]
                 low.append(near - lag)
                 high.append(near)
-                agreed.append(share[share >= LEAST_AGREEMENT])
             if low:
                 yield pa.record_batch([table["id"].take(np.concatenate(low)).combine_chunks(),
-                                       table["id"].take(np.concatenate(high)).combine_chunks(),
-                                       pa.array(np.concatenate(agreed))], names=["a", "b", "agreement"])
+                                       table["id"].take(np.concatenate(high)).combine_chunks()], names=["a", "b"])
 
-    ordered = (signed.select("id", "sketch", F.posexplode("orders").alias("tree", "key"))
+    ordered = (signed.select("id", "group", "sketch", F.posexplode("orders").alias("tree", "key"))
                .repartitionByRange("tree", "key").sortWithinPartitions("tree", "key"))
-    return (ordered.mapInArrow(walk, f"a {kind}, b {kind}, agreement double")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agreement")
-            .where("a != b").distinct())
+    return (ordered.mapInArrow(walk, f"a {kind}, b {kind}")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct())
 
 
 def _texts_of(pairs: DataFrame, docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
@@ -120,22 +122,14 @@ def _texts_of(pairs: DataFrame, docs: DataFrame, bits: int = FILTER_BITS) -> Dat
             .where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("id", "text"))
 
 
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Confirmed links (a, b) that connect all that the confirmed ones of ``pairs`` would connect.
-
-    In a large group most pairs say nothing new. So each document is first compared with one likely partner,
-    that of the least identifier, which joins most of a group; then all pairs are compared that still lie between
-    different groups.
-    """
-    likely = (pairs.where(F.col("agreement") >= LIKELY_AGREEMENT).groupBy("b").agg(F.min("a").alias("a"))
-              .select("a", "b"))
-    first = stored(confirmed(likely, texts), "links")
-    groups = stored(components(first), "first-groups")
-    left = groups.select(F.col("node").alias("a"), F.col("component").alias("p"))
-    right = groups.select(F.col("node").alias("b"), F.col("component").alias("q"))
-    between = (pairs.join(left, "a", "left").join(right, "b", "left")
-               .where(F.coalesce("p", "a") != F.coalesce("q", "b")).select("a", "b"))
-    return first.union(confirmed(stored(between, "open-pairs"), texts))
+def linked(classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) that connect all that the confirmed ones of all candidates would connect."""
+    chains = candidates(classes.select("id", F.col("id").alias("group"), "sketch",
+                                       F.slice("orders", 1, CHAINED_TREES).alias("orders")), 1, LIKELY_AGREEMENT)
+    first = stored(confirmed(stored(chains, "chains"), docs), "links")
+    grouped = (classes.join(components(first), F.col("id") == F.col("node"), "left")
+               .select("id", F.coalesce("component", "id").alias("group"), "sketch", "orders"))
+    return first.union(confirmed(stored(candidates(grouped), "candidates"), docs))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -162,7 +156,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = SIMILARITY_PERCE
                                   names=["a", "b"])
 
     wanted = pairs.select("a", "b").union(pairs.select("a", F.col("a").alias("b")).distinct())
-    met = (docs.select(F.col("id").alias("b"), F.col("text").cast("binary").alias("text")).join(wanted, "b")
+    met = (_texts_of(pairs, docs).select(F.col("id").alias("b"), F.col("text").cast("binary").alias("text")).join(wanted, "b")
            .select("a", "b", "text").repartition("a").sortWithinPartitions("a", F.col("a") != F.col("b")))
     return met.mapInArrow(compare, f"a {kind}, b {kind}")
 
@@ -172,9 +166,7 @@ def near_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     signed = stored(signatures(docs, text, doc_id), "signatures")
     classes = stored(signed.where("same IS NOT NULL AND id IS NOT NULL").groupBy("same").agg(
         F.min(F.struct("id", "orders", "sketch")).alias("first")).select("same", "first.*"), "classes")
-    pairs = stored(candidates(classes), "candidates")
-    texts = stored(_texts_of(pairs, docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))), "pair-texts")
-    groups = components(linked(pairs, texts))
+    groups = components(linked(classes, docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))))
     grouped = stored(classes.select("same", "id").join(groups, F.col("id") == F.col("node"), "left")
                      .select("same", F.coalesce("component", "id").alias("component")), "class-groups")
     return (signed.join(grouped, "same", "left")
