@@ -41,7 +41,6 @@ DEPTH = 8
 NEIGHBOURS = 16
 # The signatures of two documents at the wanted similarity agree less than this once in 10^8 times.
 LEAST_AGREEMENT = 0.5
-LIKELY_AGREEMENT = 0.8
 CHAINED_TREES = 3
 FILTER_BITS = 1 << 24
 
@@ -74,7 +73,7 @@ def signatures(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             .mapInArrow(sign, f"id {kind}, n_shingles long, same binary, orders array<binary>, sketch binary"))
 
 
-def candidates(signed: DataFrame, neighbours: int = NEIGHBOURS, least_agreement: float = LEAST_AGREEMENT) -> DataFrame:
+def candidates(signed: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Distinct pairs (a, b) of different ``group`` that are close in some tree's order and whose signatures
     agree enough. ``signed`` has (id, group, orders, sketch)."""
     kind = signed.schema["id"].dataType.simpleString()
@@ -95,7 +94,7 @@ def candidates(signed: DataFrame, neighbours: int = NEIGHBOURS, least_agreement:
             for lag in range(1, min(neighbours, len(first) - 1) + 1):
                 at = np.flatnonzero((first[lag:] == first[:-lag]) & (group[lag:] != group[:-lag])) + lag
                 at = at[at >= old]
-                near = at[(sketch[at] == sketch[at - lag]).mean(axis=1) >= least_agreement]
+                near = at[(sketch[at] == sketch[at - lag]).mean(axis=1) >= LEAST_AGREEMENT]
                 low.append(near - lag)
                 high.append(near)
             if low:
@@ -108,15 +107,14 @@ def candidates(signed: DataFrame, neighbours: int = NEIGHBOURS, least_agreement:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct())
 
 
-def _texts_of(pairs: DataFrame, docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """The rows of ``docs`` (id, text) that occur in ``pairs``, and a few more. A bitmap of hashed identifiers,
+def _texts_of(wanted: DataFrame, docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """The rows of ``docs`` (id, text) whose identifier is a ``b`` in ``wanted``, and a few more. A bitmap of hashed identifiers,
     of at most ``bits`` bits, goes to every task, so the texts of all other documents are not shuffled."""
     def place(of: str) -> list[Column]:
         return [F.expr(f"pmod(xxhash64({of}), {bits}L) div 64").alias("word"),
                 F.expr(f"shiftleft(1L, cast(pmod(xxhash64({of}), 64L) as int))").alias("bit")]
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    bitmap = ends.select(*place("id")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    bitmap = wanted.select(*place("b")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     word, bit = place("id")
     return (docs.select("*", word, bit).join(F.broadcast(bitmap), "word")
             .where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("id", "text"))
@@ -125,7 +123,7 @@ def _texts_of(pairs: DataFrame, docs: DataFrame, bits: int = FILTER_BITS) -> Dat
 def linked(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Confirmed links (a, b) that connect all that the confirmed ones of all candidates would connect."""
     chains = candidates(classes.select("id", F.col("id").alias("group"), "sketch",
-                                       F.slice("orders", 1, CHAINED_TREES).alias("orders")), 1, LIKELY_AGREEMENT)
+                                       F.slice("orders", 1, CHAINED_TREES).alias("orders")), 1)
     first = stored(confirmed(stored(chains, "chains"), docs), "links")
     grouped = (classes.join(components(first), F.col("id") == F.col("node"), "left")
                .select("id", F.coalesce("component", "id").alias("group"), "sketch", "orders"))
@@ -156,7 +154,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = SIMILARITY_PERCE
                                   names=["a", "b"])
 
     wanted = pairs.select("a", "b").union(pairs.select("a", F.col("a").alias("b")).distinct())
-    met = (_texts_of(pairs, docs).select(F.col("id").alias("b"), F.col("text").cast("binary").alias("text")).join(wanted, "b")
+    met = (_texts_of(wanted, docs).select(F.col("id").alias("b"), F.col("text").cast("binary").alias("text")).join(wanted, "b")
            .select("a", "b", "text").repartition("a").sortWithinPartitions("a", F.col("a") != F.col("b")))
     return met.mapInArrow(compare, f"a {kind}, b {kind}")
 
