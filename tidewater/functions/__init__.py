@@ -5,7 +5,7 @@ from tidewater.functions.strings import (
     DATETIME_SHAPE,
     DATE_SHAPE,
     EXACT_TIME,
-    calendar_time,
+    clock_seconds,
     day_of,
     decimal_text_sql,
     has_date_shape,
@@ -28,7 +28,7 @@ __all__ = [
     "DATETIME_SHAPE",
     "DATE_SHAPE",
     "EXACT_TIME",
-    "calendar_time",
+    "clock_seconds",
     "day_of",
     "decimal_text_sql",
     "has_date_shape",

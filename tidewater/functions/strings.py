@@ -76,11 +76,14 @@ def has_date_shape(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(DATE_SHAPE), F.lit(False))
 
 
-def calendar_time(c: Column | str) -> Column:
-    """The timestamp of a string written exactly as ``yyyy-MM-dd HH:mm:ss`` that is a real
-    calendar time; NULL otherwise (wrong shape, or an impossible date or hour)."""
+def clock_seconds(c: Column | str) -> Column:
+    """Seconds on a clock without zone or daylight saving, of a string written exactly as
+    ``yyyy-MM-dd HH:mm:ss`` that is a real calendar time; NULL otherwise (wrong shape, or an
+    impossible date or hour). Differences are the same in every session time zone."""
     col = _col(c)
-    return F.when(col.rlike(EXACT_TIME), F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss")))
+    time = F.when(col.rlike(EXACT_TIME), col).try_cast("timestamp_ntz")
+    return (F.unix_date(time.cast("date")).cast("long") * 86400
+            + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time))
 
 
 def day_of(c: Column | str) -> Column:

@@ -33,3 +33,9 @@ def exact_sum(c: Column | str) -> Column:
     whole = F.when(F.abs(col) < 1e15, money(col))
     rest = col - F.coalesce(whole.cast("double"), F.lit(0.0))
     return F.coalesce(F.sum(whole).cast("double"), F.lit(0.0)) + F.sum(rest)
+
+
+def approx_distinct(c: Column | str) -> Column:
+    """Approximate number of distinct non-null values, as double. The sketch counts small groups almost exactly
+    and has a relative error of about 0.7 % in large ones; sketches of partitions are merged."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, 14)).cast("double"), F.lit(0.0))

@@ -5,7 +5,7 @@ are held out; the model trains on the rest, is saved, and scores the held-out or
 under the ROC curve on the held-out orders is logged and returned with the model path.
 
 Features are the amount fields, a few ratios and flags derived from them, text lengths, missing
-delivery steps and indexed categorical fields. Training is distributed (a random forest whose
+delivery steps and categorical fields hashed into a fixed number of categories, however many values they have. Training is distributed (a random forest whose
 trees grow together, level by level); nothing is collected to the driver except the model and the
 evaluation metric.
 """
@@ -18,7 +18,7 @@ import os
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ AMOUNT_FIELDS = [
 ]
 COUNT_FIELDS = ["goods_count", "is_free", "after_sales_state", "is_offline_store"]
 CATEGORY_FIELDS = ["state", "express_type", "express_name", "pay_type", "province"]
+CATEGORIES = 256
 TIME_FIELDS = ["confirm_time", "agreed_delivery_time", "actual_delivery_time",
                "confirm_receipt_time"]
 
@@ -49,7 +50,8 @@ def is_held_out(order_sn: str = "order_sn") -> F.Column:
 
 
 def order_features(orders: DataFrame) -> DataFrame:
-    """Numeric feature columns (prefixed ``f_``) plus order_sn, the label and categoricals."""
+    """Numeric feature columns (prefixed ``f_``) plus order_sn, the label and hashed categories
+    (prefixed ``i_``)."""
     total = F.col("goods_total_amount")
     cols = [F.col(c).cast("double").alias(f"f_{c}") for c in AMOUNT_FIELDS + COUNT_FIELDS]
     cols += [
@@ -62,19 +64,20 @@ def order_features(orders: DataFrame) -> DataFrame:
         (F.col("buy_tel") != F.col("consignee_tel")).cast("double").alias("f_other_consignee"),
     ]
     cols += [(F.col(c) == "").cast("double").alias(f"f_no_{c}") for c in TIME_FIELDS]
-    return orders.select("order_sn", F.col("is_err").cast("double").alias("label"),
-                         *CATEGORY_FIELDS, *cols).fillna(0.0)
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": CATEGORIES}}
+    hashed = [F.pmod(F.xxhash64(c), F.lit(CATEGORIES)).cast("double").alias(f"i_{c}", metadata=nominal)
+              for c in CATEGORY_FIELDS]
+    return (orders.select("order_sn", F.col("is_err").cast("double").alias("label"), *CATEGORY_FIELDS, *cols)
+            .fillna(0.0).select("*", *hashed).drop(*CATEGORY_FIELDS))
 
 
 def build_pipeline(feature_cols: list[str], seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"i_{c}", handleInvalid="keep")
-                for c in CATEGORY_FIELDS]
     assembler = VectorAssembler(inputCols=feature_cols + [f"i_{c}" for c in CATEGORY_FIELDS],
                                 outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=120,
-                                    maxDepth=7, minInstancesPerNode=5, maxBins=64,
+                                    maxDepth=7, minInstancesPerNode=5, maxBins=CATEGORIES,
                                     featureSubsetStrategy="sqrt", seed=seed)
-    return Pipeline(stages=[*indexers, assembler, forest])
+    return Pipeline(stages=[assembler, forest])
 
 
 def train_and_score(orders: DataFrame, model_path: str) -> tuple[DataFrame, float | None]:

@@ -15,17 +15,17 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
-    calendar_time,
+    clock_seconds,
     day_of,
     has_date_shape,
     has_datetime_shape,
     month_of,
 )
-from tidewater.operators.aggregates import MONEY_TYPE, exact_sum, exact_sum_decimal
+from tidewater.operators.aggregates import MONEY_TYPE, approx_distinct, exact_sum, exact_sum_decimal
 from tidewater.operators.latest import latest_by_key, merge_latest
 from tidewater.operators.sequence import global_positions, group_sequence
 from tidewater.schemas import ORDER_COLUMNS, ORDER_FIELDS
@@ -92,20 +92,24 @@ def upsert_orders(spark: SparkSession, lines: DataFrame, table_dir: str,
     The table is stored as numbered versions (``v00001``, ``v00002``, ...); a merge reads the
     newest complete version, merges the batch's valid lines by order_sn (latest arrival wins) and
     writes the next version, so a stopped merge leaves the previous version intact and re-running
-    a batch gives the same table. Invalid lines go to ``quarantine_dir``. Returns the new version.
+    a batch gives the same table. Invalid lines that are not yet in ``quarantine_dir`` are added there.
+    Returns the new version.
     """
     parsed = parse_orders(lines)
-    # Both outputs come from the same parsed rows; keep them for the second write.
-    ingested = Ingested(parsed.parsed.persist(), parsed.columns, parsed.keys)
-    batch = current_orders(ingested.valid)
+    staged = work_dir(spark, "order_batch")
+    write_orders_table(parsed, staged)
+    valid, rejected = parsed.read(staged)
+    batch = current_orders(valid)
     latest = latest_version(spark, table_dir)
     merged = batch if latest is None else merge_latest(
         spark.read.parquet(latest), batch, ["order_sn"], ["file", "line"])
     target = next_version(spark, table_dir)
     merged.write.mode("errorifexists").parquet(target)
     if quarantine_dir:
-        ingested.rejected.write.mode("append").parquet(quarantine_dir)
-    ingested.parsed.unpersist()
+        if exists(spark, quarantine_dir):
+            known = spark.read.schema(rejected.schema).parquet(quarantine_dir).select("file", "line")
+            rejected = rejected.join(known, ["file", "line"], "left_anti")
+        rejected.write.mode("append").parquet(quarantine_dir)
     return target
 
 
@@ -314,6 +318,34 @@ def buyer_order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
         current_orders_of(spark, data_dir, ["buy_tel", "ctime", "actual_amount"]))
 
 
+def buyer_retention_cohorts(current: DataFrame) -> DataFrame:
+    """Of the buyers whose first order falls in a month (their cohort), how many order again in each later month,
+    and for how much.
+
+    Orders are first reduced to one row per buyer and month, so a buyer with very many orders is a few rows
+    in the windows below.
+    """
+    months = (current.where((F.col("buy_tel") != "") & has_datetime_shape("ctime")
+                            & F.substring("ctime", 6, 2).between("01", "12"))
+              .groupBy("buy_tel", month_of("ctime").alias("month"))
+              .agg(exact_sum("actual_amount").alias("amount"))
+              .withColumn("cohort", F.min("month").over(Window.partitionBy("buy_tel"))))
+
+    def number(month: str) -> F.Column:
+        return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+
+    active = (months.groupBy("cohort", (number("month") - number("cohort")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("buyers"), exact_sum("amount").alias("total_amount")))
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort"))
+    return (active.withColumn("cohort_buyers", everyone)
+            .select("cohort", "months_since", "buyers", "cohort_buyers",
+                    (F.col("buyers") / F.col("cohort_buyers")).alias("retention"), "total_amount"))
+
+
+def buyer_retention_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyer_retention_cohorts(current_orders_of(spark, data_dir, ["buy_tel", "ctime", "actual_amount"]))
+
+
 def _calendar_date(c) -> F.Column:
     return F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date")
 
@@ -337,8 +369,7 @@ def late_arrivals_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_delay_by_courier(current: DataFrame) -> DataFrame:
     """Hours from order to actual delivery per courier, over current orders with both times real."""
-    ordered, delivered = calendar_time("order_time"), calendar_time("actual_delivery_time")
-    delay = (F.unix_seconds(delivered) - F.unix_seconds(ordered)) / 3600.0
+    delay = (clock_seconds("actual_delivery_time") - clock_seconds("order_time")) / 3600.0
     return (current.select("express_name", delay.alias("_d"))
             .where(F.col("_d").isNotNull())
             .groupBy("express_name")
@@ -424,7 +455,6 @@ def goods_sales_top(valid: DataFrame, products: DataFrame, k: int = 10) -> DataF
     # scanned for its id and name columns.
     names = products.select(F.col("id").alias("goods_id"), F.col("name").alias("goods_name"))
     joined = F.broadcast(top).join(names, "goods_id", "left")
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("total_amount"), "goods_id")
     return joined.select(F.row_number().over(w).cast("int").alias("rank"), "goods_id",
                          "goods_name", "lines", "total_amount")
@@ -517,11 +547,11 @@ def approx_amount_quantiles_monthly_job(spark: SparkSession, data_dir: str) -> D
     return approx_amount_quantiles_monthly(valid_orders(spark, data_dir))
 
 
-def approx_distinct_buyers_per_goods(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per goods_id: approximate distinct non-empty buy_tel (HyperLogLog++, mergeable)."""
+def approx_distinct_buyers_per_goods(valid: DataFrame) -> DataFrame:
+    """Per goods_id: approximate distinct non-empty buy_tel."""
     buyer = F.when(F.col("buy_tel") != "", F.col("buy_tel"))
     return (valid.groupBy("goods_id")
-            .agg(F.approx_count_distinct(buyer, rsd).cast("double").alias("est_buyers")))
+            .agg(approx_distinct(buyer).alias("est_buyers")))
 
 
 def approx_distinct_buyers_per_goods_job(spark: SparkSession, data_dir: str) -> DataFrame:

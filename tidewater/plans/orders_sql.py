@@ -126,6 +126,21 @@ SELECT buy_tel, count(*) AS orders,
 FROM current_orders WHERE buy_tel <> '' GROUP BY 1
 """
 
+BUYER_RETENTION_COHORTS_SQL = f"""
+WITH {CURRENT_ORDERS}, o AS (
+  SELECT buy_tel, actual_amount, CAST(substr(ctime, 1, 7) || '-01' AS DATE) AS month
+  FROM current_orders
+  WHERE buy_tel <> '' AND {SHAPED_CTIME} AND substr(ctime, 6, 2) BETWEEN '01' AND '12'),
+firsts AS (SELECT buy_tel, min(month) AS cohort FROM o GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_buyers FROM firsts GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort,
+       CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(DISTINCT buy_tel) AS buyers, any_value(cohort_buyers) AS cohort_buyers,
+       count(DISTINCT buy_tel) / any_value(cohort_buyers) AS retention,
+       CAST(sum(CAST(actual_amount AS {MONEY})) AS DOUBLE) AS total_amount
+FROM o JOIN firsts USING (buy_tel) JOIN sizes USING (cohort) GROUP BY cohort, month
+"""
+
 LATE_ARRIVALS_REPORT_SQL = f"""
 WITH {VALID_ORDERS}, d AS (
   SELECT order_sn, try_strptime(substr(ctime, 1, 10), '%Y-%m-%d') AS created,

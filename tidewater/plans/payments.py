@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import calendar_time, day_of, has_datetime_shape
+from tidewater.functions import clock_seconds, day_of, has_datetime_shape
 from tidewater.operators.aggregates import exact_sum
 from tidewater.operators.components import bipartite_components
 from tidewater.operators.latest import latest_by_key, merge_latest
@@ -242,8 +242,7 @@ def payment_delay_by_type(joined: DataFrame) -> DataFrame:
     """Per payment type, hours from order creation (ctime) to payment creation (payment_ctime)
     over order-number-joined rows where both are real times written as yyyy-MM-dd HH:mm:ss:
     pairs, mean and maximum delay (negative when the payment predates the order record)."""
-    delay = (F.unix_seconds(calendar_time("payment_ctime"))
-             - F.unix_seconds(calendar_time("ctime"))) / 3600.0
+    delay = (clock_seconds("payment_ctime") - clock_seconds("ctime")) / 3600.0
     return (joined.select("payment_type", delay.alias("_d"))
             .where(F.col("_d").isNotNull())
             .groupBy("payment_type")

@@ -16,21 +16,8 @@ from tidewater.session import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table stored as ``<data_dir>/<name>.parquet``.
-
-    Parsing raw lines is CPU-bound. A large table arrives in at least as many splits as there are
-    cores and is read as it is; a table whose scan yields fewer splits (a small file, or one stored
-    as a single row group) is first spread round-robin over the cores, so parsing does not run on
-    one core while the others wait.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash on (file, line) for line tables, on the whole row otherwise: deterministic,
-        # so a re-run task receives the same rows.
-        keys = ["file", "line"] if {"file", "line"} <= set(df.columns) else df.columns
-        df = df.repartition(cores, *keys)
-    return df
+    """An input table stored as ``<data_dir>/<name>.parquet``, read in the splits it is stored in."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:

@@ -56,7 +56,16 @@ class Ingested:
         """Write accepted and quarantined rows in one pass; return the read/accepted/rejected
         counts measured by that pass."""
         df, obs = self.counted(name)
-        out = df.select(
+        self._stored(df).write.mode(mode).partitionBy("ingest_status").parquet(path)
+        return dict(obs.get)
+
+    def read(self, path: str) -> tuple[DataFrame, DataFrame]:
+        """(accepted rows, quarantined rows) of this parse as ``write`` stored them, also if there are none."""
+        table = self.parsed.sparkSession.read.schema(self._stored(self.parsed).schema).parquet(path)
+        return _sides(table, self.columns, self.keys)
+
+    def _stored(self, df: DataFrame) -> DataFrame:
+        return df.select(
             F.when(F.col(VALID), F.lit("valid")).otherwise(F.lit("rejected"))
             .alias("ingest_status"),
             *self.keys,
@@ -64,15 +73,15 @@ class Ingested:
             F.when(~F.col(VALID), F.col("value")).alias("value"),
             F.when(~F.col(VALID), F.col(REASON)).alias("reason"),
         )
-        out.write.mode(mode).partitionBy("ingest_status").parquet(path)
-        return dict(obs.get)
 
 
 def read_ingested(spark, path: str, columns: list[str], keys: list[str] | None = None
                   ) -> tuple[DataFrame, DataFrame]:
     """Read back a table written by ``Ingested.write``: (accepted rows, quarantined rows)."""
-    keys = keys or ["file", "line"]
-    df = spark.read.parquet(path)
+    return _sides(spark.read.parquet(path), columns, keys or ["file", "line"])
+
+
+def _sides(df: DataFrame, columns: list[str], keys: list[str]) -> tuple[DataFrame, DataFrame]:
     valid = df.where(F.col("ingest_status") == "valid").select(*keys, *columns)
     rejected = df.where(F.col("ingest_status") == "rejected").select(*keys, "value", "reason")
     return valid, rejected
