@@ -4,7 +4,6 @@ connected components, record word counts, approximate statistics and the classif
 import collections
 import re
 
-import duckdb
 import pytest
 
 from tests.compare import duck
@@ -153,11 +152,6 @@ def test_classifier_scores_every_held_out_order(spark, sf001):
     assert all(0.0 <= r.score <= 1.0 for r in rows)
 
 
-@pytest.mark.parametrize("unused", [None])
-def test_duckdb_available(unused):
-    assert duckdb.sql("SELECT 1").fetchall() == [(1,)]
-
-
 def test_classifier_held_out_auc_at_sf01(spark, data_root):
     sf01 = data_root + "/sf0.1"
     abnormal = duck(sf01, f"WITH {CURRENT_ORDERS} SELECT count(*) FROM current_orders "

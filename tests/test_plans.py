@@ -83,23 +83,23 @@ def test_positions_and_sequences_with_a_heavy_key(spark):
     assert [v for v, _, last in hot if last] == [499]
 
 
-def test_day_folders_are_replaced_only_where_new_data_has_days(spark):
+def test_each_order_is_in_one_day_folder_after_orders_arrive_and_change_day(spark, tmp_path):
     from tests.rows import line_table, order_line
-    import glob
-    import os
-    import tempfile
-    # Made-up orders on two days; the second write only touches the first day.
-    first = [order_line(id=1, order_sn="A", ctime="2020-01-01 00:00:00", actual_amount="1"),
-             order_line(id=2, order_sn="B", ctime="2020-01-02 00:00:00", actual_amount="2")]
-    second = [order_line(id=3, order_sn="C", ctime="2020-01-01 09:00:00", actual_amount="3")]
-    path = os.path.join(tempfile.mkdtemp(prefix="tidewater-days-"), "orders")
-    for lines in (first, second, second):
-        current = O.current_orders(parse_orders(line_table(spark, lines)).valid)
-        O.write_orders_by_day(current, path)
-    days = sorted(os.path.basename(p) for p in glob.glob(os.path.join(path, "day=*")))
-    assert days == ["day=2020-01-01", "day=2020-01-02"]
-    got = sorted((r.day, r.order_sn) for r in O.read_orders_by_day(spark, path).collect())
-    assert got == [("2020-01-01", "C"), ("2020-01-02", "B")]
+    # Made-up orders: A stays, B and D move to another day (D leaves its day empty), C arrives.
+    first = [order_line(order_sn="A", ctime="2020-01-01 00:00:00"), order_line(order_sn="B", ctime="2020-01-02 00:00:00"),
+             order_line(order_sn="D", ctime="2020-01-03 00:00:00"), order_line(order_sn="E", ctime="2020-01-04 00:00:00")]
+    second = [order_line(order_sn="B", ctime="2020-01-01 09:00:00"), order_line(order_sn="C", ctime="2020-01-02 00:00:00"),
+              order_line(order_sn="D", ctime="no time")]
+    table, days = str(tmp_path / "orders"), tmp_path / "days"
+    before = spark.read.parquet(O.upsert_orders(spark, line_table(spark, first, file="1"), table))
+    O.write_orders_by_day(before, str(days))
+    untouched = sorted(p.name for p in (days / "day=2020-01-04").iterdir())
+    after = spark.read.parquet(O.upsert_orders(spark, line_table(spark, second, file="2"), table))
+    for _ in range(2):  # a repeated call changes nothing
+        O.write_orders_by_day(after, str(days), before)
+        assert sorted((r.day, r.order_sn) for r in O.read_orders_by_day(spark, str(days)).collect()) == [
+            ("2020-01-01", "A"), ("2020-01-01", "B"), ("2020-01-02", "C"), ("2020-01-04", "E"), ("invalid", "D")]
+    assert sorted(p.name for p in (days / "day=2020-01-04").iterdir()) == untouched
 
 
 def test_daily_table_is_written_sorted_with_plain_totals(spark, sf001):

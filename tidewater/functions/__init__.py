@@ -14,14 +14,9 @@ from tidewater.functions.strings import (
     java_trim,
     month_of,
     number_sql,
-    parse_decimal_text,
-    parse_double,
-    parse_int,
-    parse_long,
     pattern_literal,
     split_drop_trailing,
     split_drop_trailing_sql,
-    strip_bom,
 )
 
 __all__ = [
@@ -37,12 +32,7 @@ __all__ = [
     "java_trim",
     "month_of",
     "number_sql",
-    "parse_decimal_text",
-    "parse_double",
-    "parse_int",
-    "parse_long",
     "pattern_literal",
     "split_drop_trailing",
     "split_drop_trailing_sql",
-    "strip_bom",
 ]

@@ -60,12 +60,6 @@ def split_drop_trailing(expr: str, separator: str) -> Column:
     return F.expr(split_drop_trailing_sql(expr, separator))
 
 
-def strip_bom(c: Column | str) -> Column:
-    """Remove one leading byte-order mark (U+FEFF)."""
-    s = _col(c)
-    return F.when(s.startswith("\ufeff"), F.substring(s, 2, 2147483647)).otherwise(s)
-
-
 def has_datetime_shape(c: Column | str) -> Column:
     """True when the whole string has the shape ``yyyy-MM-dd HH:mm:ss`` (see DATETIME_SHAPE)."""
     return F.coalesce(_col(c).rlike(DATETIME_SHAPE), F.lit(False))
@@ -119,24 +113,3 @@ def decimal_text_sql(expr: str, precision: int = 12, scale: int = 2) -> str:
     t = f"trim({expr})"
     return (f"CASE WHEN {t} RLIKE r'{_DECIMAL_TEXT}' "
             f"THEN try_cast({t} AS decimal({precision},{scale})) END")
-
-
-def parse_long(expr: str) -> Column:
-    """Strict 64-bit integer of a column name or SQL expression (see ``integer_sql``)."""
-    return F.expr(integer_sql(expr, "bigint"))
-
-
-def parse_int(expr: str) -> Column:
-    """Strict 32-bit integer of a column name or SQL expression (see ``integer_sql``)."""
-    return F.expr(integer_sql(expr, "int"))
-
-
-def parse_double(expr: str) -> Column:
-    """Strict finite decimal number of a column name or SQL expression (see ``number_sql``)."""
-    return F.expr(number_sql(expr))
-
-
-def parse_decimal_text(expr: str, precision: int = 12, scale: int = 2) -> Column:
-    """Decimal number text of a column name or SQL expression as ``decimal(precision, scale)``
-    (see ``decimal_text_sql``)."""
-    return F.expr(decimal_text_sql(expr, precision, scale))

@@ -18,21 +18,21 @@ def money(c: Column | str) -> Column:
     return col.try_cast(MONEY_TYPE)
 
 
-def exact_sum_decimal(c: Column | str) -> Column:
-    """Exact decimal sum of an amount column."""
-    return F.sum(money(c))
+def exact_sum_parts(c: Column | str) -> tuple[Column, Column]:
+    """Sum of a double amount column in two parts that can be stored and added up further.
 
-
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a double amount column, returned as double; no amount is left out.
-
-    Ordinary amounts are summed exactly as decimals. What a decimal can't hold, amounts of 1e15 and more
-    and fractions below its scale, is summed as double beside them.
+    The first is the exact decimal sum of ordinary amounts. What a decimal can't hold, amounts of 1e15 and
+    more and fractions below its scale, is summed as double in the second. Both are NULL without amounts.
     """
     col = F.col(c) if isinstance(c, str) else c
-    whole = F.when(F.abs(col) < 1e15, money(col))
-    rest = col - F.coalesce(whole.cast("double"), F.lit(0.0))
-    return F.coalesce(F.sum(whole).cast("double"), F.lit(0.0)) + F.sum(rest)
+    whole = F.when(col.isNotNull(), F.coalesce(F.when(F.abs(col) < 1e15, money(col)), F.lit(0).cast(MONEY_TYPE)))
+    return F.sum(whole), F.sum(col - whole.cast("double"))
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double amount column, returned as double; no amount is left out."""
+    whole, rest = exact_sum_parts(c)
+    return whole.cast("double") + rest
 
 
 def approx_distinct(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
@@ -25,12 +25,12 @@ from tidewater.functions import (
     has_datetime_shape,
     month_of,
 )
-from tidewater.operators.aggregates import MONEY_TYPE, approx_distinct, exact_sum, exact_sum_decimal
+from tidewater.operators.aggregates import MONEY_TYPE, approx_distinct, exact_sum, exact_sum_parts
 from tidewater.operators.latest import latest_by_key, merge_latest
 from tidewater.operators.sequence import global_positions, group_sequence
 from tidewater.schemas import ORDER_COLUMNS, ORDER_FIELDS
 from tidewater.session import work_dir
-from tidewater.sources.delimited import read_table, write_delimited
+from tidewater.sources.delimited import read_table, read_text_lines, write_delimited
 from tidewater.sources.fs import exists, list_dir
 from tidewater.sources.ingest import Ingested, read_ingested
 from tidewater.sources.orders import parse_orders
@@ -63,6 +63,13 @@ def orders_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
+def orders_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Valid orders (the 48 typed fields) of a folder of text files, ingested as by ``orders_ingest_job``."""
+    table = work_dir(spark, "orders")
+    log.info("orders from text: %s", write_orders_table(parse_orders(read_text_lines(spark, path)), table))
+    return read_ingested(spark, table, ORDER_COLUMNS)[0].select(*ORDER_COLUMNS)
+
+
 def write_orders_table(ingested: Ingested, path: str, mode: str = "errorifexists") -> dict:
     """Write a parsed order batch; returns lines read, accepted and rejected by that pass."""
     counts = ingested.write(path, mode=mode, name="orders_ingest")
@@ -193,36 +200,47 @@ def orders_ranked_by_amount_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def daily_totals(valid: DataFrame) -> DataFrame:
-    """(day, total) with total an exact decimal, over valid lines with a well-shaped ctime."""
+    """(day, total, rest) over valid lines with a well-shaped ctime: the exact decimal total and, as double,
+    what no decimal holds."""
+    total, rest = exact_sum_parts("actual_amount")
     return (valid.where(has_datetime_shape("ctime"))
             .groupBy(day_of("ctime").alias("day"))
-            .agg(exact_sum_decimal("actual_amount").alias("total")))
+            .agg(total.alias("total"), rest.alias("rest")))
 
 
 def monthly_from_daily(daily: DataFrame) -> DataFrame:
-    """(month, total) from a daily table (day, total); days not shaped yyyy-MM-dd are dropped."""
+    """(month, total, rest) from a daily table (day, total, rest); days not shaped yyyy-MM-dd are dropped."""
     return (daily.where(has_date_shape("day"))
             .groupBy(month_of("day").alias("month"))
-            .agg(F.sum(F.col("total").cast(MONEY_TYPE)).alias("total")))
+            .agg(F.sum(F.col("total").cast(MONEY_TYPE)).alias("total"), F.sum("rest").alias("rest")))
 
 
 def write_period_table(df: DataFrame, key: str, path: str, mode: str = "errorifexists") -> None:
     """Write (period, total) as tab-separated lines sorted by period. Totals are the exact
-    decimal sums, printed without trailing fraction zeros (350.5, 100)."""
+    decimal sums, printed without trailing fraction zeros (350.5, 100). A total that no decimal holds
+    is printed as a double (1.0E30)."""
     plain = F.regexp_replace(F.col("total").cast("string"), r"\.0*\z|(\.[0-9]*[1-9])0+\z", "$1")
-    out = df.select(key, F.col("total"), plain.alias("_text"))
+    text = F.when(F.col("rest") != 0, whole_total().cast("string")).otherwise(plain)
+    out = df.select(key, text.alias("_text"))
     write_delimited(out, path, [key, "_text"], sep="\t", mode=mode, sort_by=[key])
 
 
 def read_period_table(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Read a (period, total) tab-separated table written by ``write_period_table``."""
+    """Read a table written by ``write_period_table`` as (period, total, rest)."""
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(F.get(parts, 0).alias(key),
-                                        F.get(parts, 1).try_cast(MONEY_TYPE).alias("total"))
+    amount = F.get(parts, 1).try_cast("double")
+    total = F.when(amount.isNotNull(), F.coalesce(F.get(parts, 1).try_cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE)))
+    return spark.read.text(path).select(F.get(parts, 0).alias(key), total.alias("total"),
+                                        (amount - total.cast("double")).alias("rest"))
+
+
+def whole_total() -> Column:
+    """The amount, as double, of a row's ``total`` and ``rest``."""
+    return F.col("total").cast("double") + F.col("rest")
 
 
 def as_amounts(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key, F.col("total").cast("double").alias("total_amount"))
+    return df.select(key, whole_total().alias("total_amount"))
 
 
 def daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,11 +284,10 @@ def sales_rollup_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_union(daily: DataFrame, monthly: DataFrame) -> DataFrame:
-    """(grain, period, total_amount) from a daily and a monthly (period, total) table."""
-    return (daily.select(F.lit("day").alias("grain"), F.col("day").alias("period"), "total")
-            .unionByName(monthly.select(F.lit("month").alias("grain"),
-                                        F.col("month").alias("period"), "total"))
-            .select("grain", "period", F.col("total").cast("double").alias("total_amount")))
+    """(grain, period, total_amount) from a daily and a monthly (period, total, rest) table."""
+    return (daily.select(F.lit("day").alias("grain"), F.col("day").alias("period"), whole_total().alias("total_amount"))
+            .unionByName(monthly.select(F.lit("month").alias("grain"), F.col("month").alias("period"),
+                                        whole_total().alias("total_amount"))))
 
 
 def daily_order_stats(valid: DataFrame) -> DataFrame:
@@ -501,17 +518,37 @@ def with_creation_day(current: DataFrame) -> DataFrame:
     return current.select(day.alias("day"), *ORDER_COLUMNS)
 
 
-def write_orders_by_day(current: DataFrame, path: str) -> None:
-    """Write current orders into one folder per creation day, replacing only the day folders
-    present in ``current`` (dynamic partition overwrite).
+def write_orders_by_day(current: DataFrame, path: str, before: DataFrame | None = None) -> None:
+    """Write current orders into one folder per creation day.
+
+    With ``before``, the current orders that ``path`` was written from, only the days on which an order
+    arrived, left or changed are written again, each with all its orders; a day left without orders keeps
+    an empty file. Both sides have (file, line) as in ``current_orders``, which tell whether an order changed.
+    A stopped call can be repeated.
 
     Rows are range-partitioned on (day, order_sn): a sale day that holds a large share of the
     orders is written by several tasks, while small days share one task and one file."""
-    (with_creation_day(current).repartitionByRange("day", "order_sn")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    by_day = with_creation_day(current)
+    mode = "static"
+    if before is not None:
+        was, now = (_order_days(side) for side in (before, current))
+        # One row per calendar day at most, so both lists are small.
+        days = (was.exceptAll(now).union(now.exceptAll(was))).select("day").distinct().checkpoint()
+        emptied = days.join(now.select("day").distinct(), "day", "left_anti").collect()
+        by_day, mode = by_day.join(F.broadcast(days), "day", "left_semi"), "dynamic"
+        for row in emptied:
+            by_day.drop("day").limit(0).write.mode("overwrite").parquet(os.path.join(path, f"day={row.day}"))
+    (by_day.repartitionByRange("day", "order_sn")
+     .write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("day").parquet(path))
 
 
+def _order_days(current: DataFrame) -> DataFrame:
+    """What tells one state of an order from another, and the day that it is filed under."""
+    day = F.when(has_datetime_shape("ctime"), day_of("ctime")).otherwise(F.lit("invalid"))
+    return current.select("order_sn", "file", "line", day.alias("day"))
+
+
 def read_orders_by_day(spark: SparkSession, path: str) -> DataFrame:
     """Read the per-day order table; the schema is given so that ``day`` stays a string rather
     than being inferred from the folder names as a date."""

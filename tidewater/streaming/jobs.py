@@ -154,20 +154,20 @@ def daily_sales_incremental(spark: SparkSession, source_dir: str, out_dir: str,
         daily = daily_totals(parse_orders(batch).valid)
         daily = daily.withColumn("month", F.substring("day", 1, 7))
         daily = daily.checkpoint(eager=True)
-        additive_merge(spark, daily_path, daily, ["day"], ["total"], "month", batch_id)
+        additive_merge(spark, daily_path, daily, ["day"], ["total", "rest"], "month", batch_id)
         touched = touched_values(daily, "month")
         stored = read_merged(spark, daily_path).where(F.col("month").isin(touched))
-        monthly = monthly_from_daily(stored.select("day", "total")).withColumn(
+        monthly = monthly_from_daily(stored.select("day", "total", "rest")).withColumn(
             "part", F.col("month"))
         (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part").parquet(monthly_path))
 
     run_available(line_stream(spark, source_dir, max_files), process, checkpoint,
                   "daily_sales_incremental")
-    daily = _table_or_empty(spark, daily_path, f"day string, total {MONEY_TYPE}",
-                            lambda p: read_merged(spark, p).select("day", "total"))
-    monthly = _table_or_empty(spark, monthly_path, f"month string, total {MONEY_TYPE}",
-                              lambda p: spark.read.parquet(p).select("month", "total"))
+    daily = _table_or_empty(spark, daily_path, f"day string, total {MONEY_TYPE}, rest double",
+                            lambda p: read_merged(spark, p).select("day", "total", "rest"))
+    monthly = _table_or_empty(spark, monthly_path, f"month string, total {MONEY_TYPE}, rest double",
+                              lambda p: spark.read.parquet(p).select("month", "total", "rest"))
     return rollup_union(daily, monthly)
 
 
