@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -123,6 +124,33 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("block_docs", [2048, 100])
+def test_near_duplicates_in_a_crowd(spark, monkeypatch, block_docs):
+    """Invented texts on one template, most of them just too unlike; a few share enough of their changes."""
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", block_docs)
+    draw = random.Random(5)
+    texts = []
+    for n in range(400):
+        words = [f"w{i}" for i in range(400)]
+        pair = n // 2 if n < 300 else n
+        for at in random.Random(pair).sample(range(5, 200, 5), 3):
+            words[at] = f"shared{pair}-{at}"
+        for at in draw.sample(range(200, 395, 5), 5):
+            words[at] = f"own{n}-{at}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(396)} for t in texts]
+    want = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            common = len(sets[a] & sets[b])
+            if want[a] != want[b] and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                low, high = sorted((want[a], want[b]))
+                want = [low if w == high else w for w in want]
+    assert 150 < len(set(want)) <= 250
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.id: r.component for r in near_dedup.near_groups(docs).collect()} == dict(enumerate(want))
+
+
 def test_components_match_union_find(spark):
     edges = [(n * 37 % 501, n * 91 % 499) for n in range(300)] + [(600 + n, 601 + n) for n in range(60)] + [(None, 1)]
     parent: dict = {}

@@ -1,19 +1,17 @@
 """Near-duplicate groups by an LSH forest over MinHash signatures.
 
 Documents with equal shingle sets form a class at once. For the classes, each tree of the forest sorts
-all signatures by its own sequence of MinHash values. Neighbours in such an order share the longest
-prefixes: where few documents start alike, the neighbours of a document are all that agree in the first
-value; where thousands do, they are those that agree in many more. The depth thus adapts to each region
-without a limit on its size. Neighbours whose signatures are not clearly unlike are candidates; every
-link is confirmed on the full shingle sets of both texts, and connected components of the links are the
-groups.
+all signatures by its own sequence of MinHash values. Next neighbours in the orders of a few trees are compared
+first, which chains most of each group together. What remains are links between different groups.
 
-In a large group most candidates say nothing new. So the next neighbours of a few trees are compared first,
-which chains most of each group together; all trees then propose only pairs that lie between different groups.
+For these, all documents that agree in the first value of a tree form a run, and all pairs of a run are
+looked at, whatever its size; large runs are split into blocks that meet each other in separate tasks. Pairs whose
+signatures are clearly unlike are passed over. A document with few others near it lists them, and each link is
+confirmed on the full shingle sets of both texts. Where many texts are near each other, as those on one template
+are, their shingle sets are counted against each other in the block, and only links that join something come out.
 
-A link between documents of similarity s is missed only if no tree brings them near each other. With the
-first value alone that has probability (1 - s)^trees, below 1e-9 at 0.75; for documents that also share
-their shingles with thousands of others it is higher, and other links of the group cover for it.
+A link between documents of similarity s is missed only if they agree in the first value of no tree, which has
+probability (1 - s)^trees, below 1e-7 at 0.75, or if their signatures are unlike by chance, which is rarer.
 
 Defined results for odd input: a document without words is empty and linked with nothing; one with fewer
 than five words is one shingle; rows that share an identifier stand for one document in links and stay or
@@ -24,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,75 +37,159 @@ from tidewater.llm.tables import payload, read_documents, stored, unpacked
 SIMILARITY_PERCENT = 75
 TREES = 12
 DEPTH = 8
-NEIGHBOURS = 16
 # The signatures of two documents at the wanted similarity agree less than this once in 10^8 times.
 LEAST_AGREEMENT = 0.5
 CHAINED_TREES = 3
+# A document with more near ones than this in a block is compared there, not by listed pairs.
+LISTED = 16
+# Most documents and shingles of a block, on average; they bound the memory of a task, not what is compared.
+BLOCK_DOCS = 2048
+BLOCK_SHINGLES = 1 << 20
 FILTER_BITS = 1 << 24
 
 
 def signatures(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                trees: int = TREES, depth: int = DEPTH) -> DataFrame:
-    """(id, n_shingles, same, orders, sketch): the size and a digest of the document's shingle set, its
-    sort key in each tree, and one byte of each MinHash value."""
+    """(id, n_shingles, same, orders, firsts, sketch): the size and a digest of the document's shingle set, its
+    sort key in each tree, the first value of each tree, and one byte of each MinHash value."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = MinHash(trees * depth)
         for batch in batches:
-            sizes, same, orders, sketches = [], [], [], []
+            sizes, same, orders, firsts, sketches = [], [], [], [], []
             for value in batch.column(1):
                 found = shingle_hashes(value.as_py() or b"")
                 sizes.append(len(found))
                 if not len(found):
-                    same.append(None), orders.append(None), sketches.append(None)
+                    same.append(None), orders.append(None), firsts.append(None), sketches.append(None)
                     continue
                 signature = minhash.signature(found)
                 keys = signature.reshape(trees, depth).astype(">u4")
                 same.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 orders.append([key[:1].tobytes() + key[1:].astype(">u2").tobytes() for key in keys])
+                firsts.append(keys[:, 0].tobytes())
                 sketches.append(signature.astype(np.uint8).tobytes())
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
-                                   pa.array(orders, pa.list_(pa.binary())), pa.array(sketches, pa.binary())],
-                                  names=["id", "n_shingles", "same", "orders", "sketch"])
+                                   pa.array(orders, pa.list_(pa.binary())), pa.array(firsts, pa.binary()),
+                                   pa.array(sketches, pa.binary())],
+                                  names=["id", "n_shingles", "same", "orders", "firsts", "sketch"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return (docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
-            .mapInArrow(sign, f"id {kind}, n_shingles long, same binary, orders array<binary>, sketch binary"))
+            .mapInArrow(sign, f"id {kind}, n_shingles long, same binary, orders array<binary>, firsts binary, sketch binary"))
 
 
-def candidates(signed: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Distinct pairs (a, b) of different ``group`` that are close in some tree's order and whose signatures
-    agree enough. ``signed`` has (id, group, orders, sketch)."""
+def next_neighbours(signed: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) that follow each other in some tree's order and whose signatures agree enough.
+    ``signed`` has (id, orders, sketch)."""
     kind = signed.schema["id"].dataType.simpleString()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: pa.Table | None = None
         for batch in batches:
-            # The last rows of the batch before are the first neighbours of this one.
+            # The last row of the batch before is the first neighbour of this one.
             table = pa.Table.from_batches([batch])
-            old = 0 if before is None else before.num_rows
             table = (table if before is None else pa.concat_tables([before, table])).combine_chunks()
-            before = table.slice(max(0, table.num_rows - neighbours))
+            if not table.num_rows:
+                continue
+            before = table.slice(table.num_rows - 1)
             first = np.array([f"{t}:".encode() + k[:4] for t, k in
                               zip(table["tree"].to_pylist(), table["key"].to_pylist(), strict=True)])
-            group = table["group"].dictionary_encode().combine_chunks().indices.to_numpy()
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(len(first), -1)
-            low, high = [], []
-            for lag in range(1, min(neighbours, len(first) - 1) + 1):
-                at = np.flatnonzero((first[lag:] == first[:-lag]) & (group[lag:] != group[:-lag])) + lag
-                at = at[at >= old]
-                near = at[(sketch[at] == sketch[at - lag]).mean(axis=1) >= LEAST_AGREEMENT]
-                low.append(near - lag)
-                high.append(near)
-            if low:
-                yield pa.record_batch([table["id"].take(np.concatenate(low)).combine_chunks(),
-                                       table["id"].take(np.concatenate(high)).combine_chunks()], names=["a", "b"])
+            sketch = _matrix(table["sketch"], np.uint8)
+            at = np.flatnonzero((first[1:] == first[:-1]) & ((sketch[1:] == sketch[:-1]).mean(axis=1) >= LEAST_AGREEMENT))
+            yield pa.record_batch([table["id"].take(at).combine_chunks(), table["id"].take(at + 1).combine_chunks()],
+                                  names=["a", "b"])
 
-    ordered = (signed.select("id", "group", "sketch", F.posexplode("orders").alias("tree", "key"))
+    ordered = (signed.select("id", "sketch", F.posexplode("orders").alias("tree", "key"))
                .repartitionByRange("tree", "key").sortWithinPartitions("tree", "key"))
     return (ordered.mapInArrow(walk, f"a {kind}, b {kind}")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct())
 
 
+def _matrix(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(len(column), -1)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[slice]]]:
+    """Tables with the places of their whole blocks: consecutive rows of one ``block``, also over several batches."""
+    rest: pa.Table | None = None
+    for batch in chain(batches, [None]):
+        parts = [rest] if rest is not None else []
+        if batch is not None:
+            parts.append(pa.Table.from_batches([batch]))
+        table = pa.concat_tables(parts) if parts else None
+        if table is None or not table.num_rows:
+            continue
+        code = table["block"].combine_chunks().dictionary_encode().indices.to_numpy()
+        cuts = [0, *(np.flatnonzero(code[1:] != code[:-1]) + 1).tolist()]
+        if batch is None:
+            cuts.append(table.num_rows)
+        rest = table.slice(cuts[-1])
+        if len(cuts) > 1:
+            yield table, [slice(*ends) for ends in pairwise(cuts)]
+
+
+def _agreement(sketch: np.ndarray) -> np.ndarray:
+    """In how many values each two rows agree."""
+    if len(sketch) <= 32:
+        return (sketch[:, None] == sketch).sum(axis=2)
+    agreed = np.zeros((len(sketch), len(sketch)), dtype=np.uint16)
+    for values in np.ascontiguousarray(sketch.T):
+        agreed += values[:, None] == values
+    return agreed
+
+
+def meetings(signed: DataFrame) -> DataFrame:
+    """(block, a, b): all pairs of different ``group`` that agree in the first value of a tree and enough of their
+    signatures, each in one block. Where ``b`` is null, ``a`` has many such partners in the block, and all
+    rows of this sort in a block are to be compared. ``signed`` has (id, group, n_shingles, orders, firsts, sketch)."""
+    kind = signed.schema["id"].dataType.simpleString()
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, blocks in _blocks(batches):
+            group = table["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+            tree, side, split = (table[n].to_numpy() for n in ("tree", "side", "split"))
+            sketch, firsts = _matrix(table["sketch"], np.uint8), _matrix(table["firsts"], np.uint32)
+            low, high, many = [], [], []
+            for block in blocks:
+                own = group[block]
+                new = own[:, None] != own
+                if split[block.start]:
+                    new &= side[block][:, None] != side[block]
+                if not new.any():
+                    continue
+                # A pair that agrees in an earlier tree too has met there.
+                for values in firsts[block, :tree[block.start]].T:
+                    new &= values[:, None] != values
+                near = new & (_agreement(sketch[block]) >= LEAST_AGREEMENT * sketch.shape[1])
+                few = near.sum(axis=1) <= LISTED
+                a, b = np.nonzero(near & few[:, None])
+                once = (a < b) | ~few[b]
+                low.append(a[once] + block.start)
+                high.append(b[once] + block.start)
+                many.append(np.flatnonzero(~few & (near & ~few).any(axis=1)) + block.start)
+            if low:
+                a, b, alone = map(np.concatenate, (low, high, many))
+                ids = table["id"].combine_chunks()
+                yield pa.record_batch([table["block"].combine_chunks().take(pa.array(np.concatenate([a, alone]))),
+                                       ids.take(pa.array(np.concatenate([a, alone]))),
+                                       ids.take(pa.array([*b.tolist(), *[None] * len(alone)], pa.int64()))],
+                                      names=["block", "a", "b"])
+
+    rows = (signed.select("*", F.posexplode("orders").alias("tree", "key"))
+            .select("id", "group", "n_shingles", "firsts", "sketch", "tree", F.substring("key", 1, 4).alias("first")))
+    size = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    runs = (rows.groupBy("tree", "first").agg(F.ceil(size).cast("int").alias("sides"), F.min("group").alias("least"),
+                                              F.max("group").alias("most"))
+            .where("least != most").select("tree", "first", "sides"))
+    # Every two sides of a run meet in one block, and each side meets itself in another.
+    dealt = (rows.join(runs, ["tree", "first"]).withColumn("side", F.expr("cast(pmod(xxhash64(id), sides) as int)"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+             .select("id", "group", "firsts", "sketch", "tree", "side", (F.col("side") != F.col("other")).alias("apart"),
+                     F.concat_ws(":", "tree", F.hex("first"), F.least("side", "other"), F.greatest("side", "other")).alias("block"))
+             .withColumn("split", F.col("apart").cast("int")).drop("apart"))
+    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(meet, f"block string, a {kind}, b {kind}")
+
+
 def _texts_of(wanted: DataFrame, docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     """The rows of ``docs`` (id, text) whose identifier is a ``b`` in ``wanted``, and a few more. A bitmap of hashed identifiers,
     of at most ``bits`` bits, goes to every task, so the texts of all other documents are not shuffled."""
@@ -121,13 +204,62 @@ def _texts_of(wanted: DataFrame, docs: DataFrame, bits: int = FILTER_BITS) -> Da
 
 
 def linked(classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Confirmed links (a, b) that connect all that the confirmed ones of all candidates would connect."""
-    chains = candidates(classes.select("id", F.col("id").alias("group"), "sketch",
-                                       F.slice("orders", 1, CHAINED_TREES).alias("orders")), 1)
-    first = stored(confirmed(stored(chains, "chains"), docs), "links")
+    """Confirmed links (a, b) that connect all that the links between any two documents would connect."""
+    first = stored(confirmed(stored(next_neighbours(classes.withColumn("orders", F.slice("orders", 1, CHAINED_TREES))),
+                                    "chains"), docs), "links")
     grouped = (classes.join(components(first), F.col("id") == F.col("node"), "left")
-               .select("id", F.coalesce("component", "id").alias("group"), "sketch", "orders"))
-    return first.union(confirmed(stored(candidates(grouped), "candidates"), docs))
+               .withColumn("group", F.coalesce("component", "id")))
+    met = stored(meetings(grouped), "meetings")
+    return (first.union(confirmed(met.where("b IS NOT NULL"), docs))
+            .union(crowd_links(met.where("b IS NULL").select("block", F.col("a").alias("b")), docs)))
+
+
+def _common(sets: list[np.ndarray], width: int = 2048) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    _, at, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = n[at] > 1
+    column = (np.cumsum(n > 1) - 1)[at][shared]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[shared]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.int32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [start, start + width]))
+        holds = np.zeros((len(sets), width), dtype=np.float32)
+        holds[row[part], column[part] - start] = 1
+        common += (holds @ holds.T).astype(np.int32)
+    return common
+
+
+def crowd_links(crowded: DataFrame, docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Links (a, b) that connect all documents ``b`` of a ``block`` whose full shingle sets have ``percent`` % of
+    their union in common, directly or through others of the block. ``docs`` has (id, text)."""
+    kind = docs.schema["id"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, blocks in _blocks(batches):
+            ids, texts = table["b"].combine_chunks(), table["text"]
+            low, high = [], []
+            for block in blocks:
+                sets = [shingle_hashes(texts[n].as_py() or b"") for n in range(block.start, block.stop)]
+                sizes, common = np.array([len(s) for s in sets]), _common(sets)
+                left = np.ones(len(sets), dtype=bool)
+                for start in range(len(sets)):
+                    reached = [start] if left[start] else []
+                    left[start] = False
+                    while reached:
+                        at = reached.pop()
+                        alike = 100 * common[at].astype(np.int64) >= percent * (sizes[at] + sizes - common[at])
+                        new = np.flatnonzero(left & alike).tolist()
+                        left[new] = False
+                        reached += new
+                        low += [at + block.start] * len(new)
+                        high += [n + block.start for n in new]
+            yield pa.record_batch([ids.take(pa.array(low, pa.int64())), ids.take(pa.array(high, pa.int64()))], names=["a", "b"])
+
+    met = (_texts_of(crowded, docs).select(F.col("id").alias("b"), F.col("text").cast("binary").alias("text"))
+           .join(crowded, "b").select("block", "b", "text").repartition("block").sortWithinPartitions("block"))
+    return met.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -163,7 +295,7 @@ def near_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     """(id, n_shingles, component): every row's shingle count and the least identifier of its group."""
     signed = stored(signatures(docs, text, doc_id), "signatures")
     classes = stored(signed.where("same IS NOT NULL AND id IS NOT NULL").groupBy("same").agg(
-        F.min(F.struct("id", "orders", "sketch")).alias("first")).select("same", "first.*"), "classes")
+        F.min(F.struct("id", "n_shingles", "orders", "firsts", "sketch")).alias("first")).select("same", "first.*"), "classes")
     groups = components(linked(classes, docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))))
     grouped = stored(classes.select("same", "id").join(groups, F.col("id") == F.col("node"), "left")
                      .select("same", F.coalesce("component", "id").alias("component")), "class-groups")
