@@ -215,3 +215,14 @@ def test_blocks_follow_redirects(spark):
     rules.append(url_filter.Rule("allow", "good.example", "/"))
     assert {r.page_id: r.verdict for r in url_filter.judge(pages, rules).collect()} == {
         1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "allow"}
+
+
+def test_blocks_follow_relative_and_escaped_links(spark):
+    link, refresh = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
+    rows = [(1, "http://a.example/bad/x?id=3&n=4", None), (2, "http://a.example/ok/1", link % "../bad/x?id=3&amp;n=4"),
+            (3, "http://a.example/ok/2", refresh % "1"), (4, "http://a.example/ok/3?p=1", link % "?p=2"),
+            (5, "http://a.example/ok/3?p=2", link % "/ok/2"), (6, "http://b.example/", '<base href="//a.example/ok/">' + link % "2"),
+            (7, "http://a.example/ok/4", link % "http://[bad"), (8, "http://a.example/ok/5", link % "page2.html")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge(pages, [url_filter.Rule("block", "a.example", "/bad/")]).collect()}
+    assert verdicts == {n: "block" if n < 7 else "allow" for n in range(1, 9)}

@@ -13,8 +13,11 @@ rule, has no aliases and is allowed; null html has no links; repeated rows are j
 
 from __future__ import annotations
 
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +39,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Attributes of a tag may stand in any order, so the tag is cut out first and its target second.
 _CANONICAL = r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 _REFRESH = r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+_BASE = r"(?i)<base\b[^>]*\bhref\b[^>]*>"
 _HREF = r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _TARGET = r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)"
 _TRACKING = r"(?<=[?&])(?:utm_[a-z]+|ref|gclid|fbclid)=[^&]*&?"
@@ -66,19 +70,33 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def _link(html: Column, tag: str, target: str, url: Column) -> Column:
-    """Absolute address that a page's tag points at; null without one."""
-    to = F.regexp_extract(F.regexp_extract(html, tag, 0), target, 1)
-    return (F.when(to.contains("://"), to).when(to.startswith("//"), F.concat(F.lit("http:"), to))
-            .when(to.startswith("/"), F.concat(F.lit("http://"), host_of(url), to)))
+def resolved(url: str | None, base: str | None, target: str | None) -> str | None:
+    """Absolute address of a link as it stands in the html of the page at ``url``; null without a target."""
+    if not target:
+        return None
+    try:
+        return urljoin(urljoin(url or "", unescape(base or "")), unescape(target))
+    except ValueError:  # no address, such as an open bracket in the host
+        return None
+
+
+def _links(html: Column, url: Column) -> Column:
+    """Absolute addresses that a page's canonical link and redirect point at."""
+    @F.arrow_udf("array<string>")
+    def resolve(urls: pa.Array, bases: pa.Array, canonical: pa.Array, refresh: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in (urls, bases, canonical, refresh)), strict=True)
+        return pa.array([[resolved(page, base, target) for target in targets] for page, base, *targets in rows],
+                        pa.list_(pa.string()))
+
+    return resolve(url, *(F.regexp_extract(F.regexp_extract(html, tag, 0), target, 1)
+                          for tag, target in ((_BASE, _HREF), (_CANONICAL, _HREF), (_REFRESH, _TARGET))))
 
 
 def judge(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", url: str = "url",
           html: str = "html") -> DataFrame:
     """(page_id, host, path, rule, verdict) for every page."""
     address, source = F.col(url), F.col(html)
-    links = F.array_compact(F.array(address_key(_link(source, _CANONICAL, _HREF, address)),
-                                    address_key(_link(source, _REFRESH, _TARGET, address))))
+    links = F.array_compact(F.transform(_links(source, address), address_key))
     seen = stored(pages.select(F.col(page_id).alias("page_id"), host_of(address).alias("host"),
                                path_of(address).alias("path"), address_key(address).alias("key"), links.alias("links"))
                   .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)), "pages")
