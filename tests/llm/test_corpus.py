@@ -113,6 +113,16 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_context_decides_on_local_phone_numbers(spark):
+    # Invented numbers.
+    texts = [text for n in range(300) for text in (f"please call +1 (269) 555-{1000 + n} today", f"the order {48213377 + n} is ready")]
+    texts += ["please call 269 555 3296 today", "the order 123 456 7890 is ready"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert clean[600] == "please call [phone] today" and clean[601] == texts[601]
+    assert all(clean[n] == ("please call [phone] today" if n % 2 == 0 else texts[n]) for n in range(600))
+
+
 def test_near_duplicates(docs, empty):
     groups = near_dedup.near_groups(docs).collect()
     assert len(groups) == docs.count()
