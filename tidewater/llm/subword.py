@@ -33,7 +33,20 @@ SHARPNESS = 0.5
 
 # White space and the word behind it; very long words are cut.
 _CHUNK = re.compile(r"\s?\S{1,64}|\s")
-_CHARACTERS_AT_ONCE = 1 << 21
+_CHARACTERS_AT_ONCE = 1 << 18
+
+
+def _stretches(text: str) -> Iterator[tuple[int, list[str], int]]:
+    """(place of the first chunk, chunks, characters) for stretches of the text, behind the space put before it."""
+    text, start, place = f" {text}" if text else "", 0, 0
+    while start < len(text):
+        end = start + _CHARACTERS_AT_ONCE
+        chunks = _CHUNK.findall(text, start, end)
+        if end < len(text) and len(chunks) > 1:
+            chunks.pop()  # the end of the stretch may have cut it short
+        size = sum(map(len, chunks))
+        yield place, chunks, size
+        start, place = start + size, place + len(chunks)
 
 
 class Sampler:
@@ -43,13 +56,33 @@ class Sampler:
         self.builder = LatticeBuilder(vocabulary, sharpness * np.array(vocabulary.weights))
 
     def encode(self, texts: list[str | None], keys: list[int]) -> list[np.ndarray]:
-        """Piece ids of each text. ``keys`` seed the draws."""
-        chunks = [_CHUNK.findall(f" {text}") if text else [] for text in texts]
+        """Piece ids of each text. ``keys`` seed the draws. Work space doesn't grow with the texts: they are taken up in
+        portions, and long ones are split between chunks."""
+        found: list[list[np.ndarray]] = [[] for _ in texts]
+        portion, size = [], 0
+        for at, text in enumerate(texts):
+            for place, chunks, characters in _stretches(text or ""):
+                portion.append((at, place, chunks))
+                size += characters
+                if size >= _CHARACTERS_AT_ONCE:
+                    self._encode_portion(portion, keys, found)
+                    portion, size = [], 0
+        self._encode_portion(portion, keys, found)
+        return [np.concatenate(parts) if parts else np.empty(0, dtype=np.int32) for parts in found]
+
+    def _encode_portion(self, portion: list[tuple[int, int, list[str]]], keys: list[int],
+                        found: list[list[np.ndarray]]) -> None:
+        if portion:
+            drawn = self._draw([chunks for _, _, chunks in portion], [keys[at] for at, _, _ in portion],
+                               [place for _, place, _ in portion])
+            for (at, _, _), pieces in zip(portion, drawn, strict=True):
+                found[at].append(pieces)
+
+    def _draw(self, chunks: list[list[str]], keys: list[int], places: list[int]) -> list[np.ndarray]:
+        """Piece ids of each list of chunks, the first of which has the given place in its text."""
         lengths = np.array([len(found) for found in chunks])
         known: dict[str, int] = defaultdict(count().__next__)  # numbers each distinct chunk
         words = np.fromiter(map(known.__getitem__, chain.from_iterable(chunks)), np.int32, lengths.sum())
-        if not len(words):
-            return [np.empty(0, dtype=np.int32) for _ in texts]
         lattices = self.builder.build([word.encode() for word in known])
         # Node + cumulative probability of its edges: one ascending array for all nodes.
         first = np.flatnonzero(np.diff(lattices.ends, prepend=-1))
@@ -57,7 +90,7 @@ class Sampler:
         passed -= np.repeat((passed - lattices.chances)[first], np.diff(first, append=len(passed)))
         passed[np.append(first[1:], len(passed)) - 1] = 1.0
         bounds = lattices.ends + np.minimum(passed, 1.0)
-        place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        place = np.arange(len(words)) + np.repeat(np.array(places) - np.cumsum(lengths) + lengths, lengths)
         seed = mix(np.repeat(np.array(keys, dtype=np.int64).view(np.uint64), lengths) + place.astype(np.uint64))
         # Equal chunks side by side, so that look-ups stay close together in memory.
         active, drawn = np.argsort(words, kind="stable"), []
