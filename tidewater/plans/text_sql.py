@@ -37,3 +37,11 @@ FROM (SELECT path, r, unnest(generate_series(1, len(r))) AS i FROM k)
 TEXT_ROUND_TRIP_SQL = r"SELECT regexp_replace(value, '\r$', '') AS value FROM text_lines"
 
 TEXT_VALUES_SQL = "SELECT value FROM text_lines"
+
+TEXT_SEARCH_INDEX_SQL = r"""
+WITH w AS (SELECT file, unnest(string_split(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ' ')) AS word
+           FROM text_lines),
+c AS (SELECT word, file, count(*) AS count FROM w WHERE word <> '' GROUP BY ALL)
+SELECT word, file, count, count * ln((SELECT count(DISTINCT file) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight
+FROM c
+"""
