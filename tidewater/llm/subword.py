@@ -33,14 +33,17 @@ SHARPNESS = 0.5
 
 # White space and the word behind it; very long words are cut.
 _CHUNK = re.compile(r"\s?\S{1,64}|\s")
-_CHARACTERS_AT_ONCE = 1 << 18
+# Texts are taken up together until they have so many characters or distinct chunks, which take most of the memory.
+_CHARACTERS_AT_ONCE = 1 << 20
+_CHUNKS_AT_ONCE = 1 << 16
+_STRETCH = 1 << 18
 
 
 def _stretches(text: str) -> Iterator[tuple[int, list[str], int]]:
     """(place of the first chunk, chunks, characters) for stretches of the text, behind the space put before it."""
     text, start, place = f" {text}" if text else "", 0, 0
     while start < len(text):
-        end = start + _CHARACTERS_AT_ONCE
+        end = start + _STRETCH
         chunks = _CHUNK.findall(text, start, end)
         if end < len(text) and len(chunks) > 1:
             chunks.pop()  # the end of the stretch may have cut it short
@@ -59,14 +62,15 @@ class Sampler:
         """Piece ids of each text. ``keys`` seed the draws. Work space doesn't grow with the texts: they are taken up in
         portions, and long ones are split between chunks."""
         found: list[list[np.ndarray]] = [[] for _ in texts]
-        portion, size = [], 0
+        portion, size, distinct = [], 0, set()
         for at, text in enumerate(texts):
             for place, chunks, characters in _stretches(text or ""):
                 portion.append((at, place, chunks))
+                distinct.update(chunks)
                 size += characters
-                if size >= _CHARACTERS_AT_ONCE:
+                if size >= _CHARACTERS_AT_ONCE or len(distinct) >= _CHUNKS_AT_ONCE:
                     self._encode_portion(portion, keys, found)
-                    portion, size = [], 0
+                    portion, size, distinct = [], 0, set()
         self._encode_portion(portion, keys, found)
         return [np.concatenate(parts) if parts else np.empty(0, dtype=np.int32) for parts in found]
 
