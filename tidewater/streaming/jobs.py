@@ -1,11 +1,11 @@
 """Structured Streaming jobs over folders of arriving line-table files.
 
 Input files hold line-table rows (``file``, ``line``, ``value``). Each job is a file-source stream
-with ``foreachBatch``: the batch is parsed with the same definitions as the batch jobs and merged
-into its output with an idempotent write keyed by the batch id. Progress is saved in the stream's
-checkpoint, so a stopped job restarts where it left off; a batch whose effects were written but
-not yet committed is re-run without changing the result. Outputs do not depend on the order in
-which files are picked up, because every merge orders rows by their own (file, line).
+with ``foreachBatch``: the batch is parsed with the same definitions as the batch jobs and its changes
+are stored under the batch id. Progress is saved in the stream's checkpoint, so a stopped job restarts
+where it left off; a batch whose effects were written but not yet committed is re-run without changing
+the result. Outputs do not depend on the order in which files are picked up, because rows are ordered
+by their own (file, line).
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.latest import latest_by_key
 from tidewater.plans.orders import daily_totals, monthly_from_daily, rollup_union
-from tidewater.plans.payments import eligible_payments
+from tidewater.plans.payments import attached_payment, eligible_payments
 from tidewater.plans.text import word_count
 from tidewater.plans.traffic import traffic_totals
 from tidewater.operators.aggregates import MONEY_TYPE
@@ -35,26 +34,13 @@ from tidewater.sources.ingest import read_ingested
 from tidewater.sources.orders import parse_orders
 from tidewater.sources.payments import parse_payments
 from tidewater.sources.traffic import parse_traffic
-from tidewater.streaming.tables import (
-    additive_merge,
-    bucket_of,
-    latest_merge,
-    read_merged,
-    touched_values,
-)
+from tidewater.streaming.tables import latest_table, totals_table
 
 log = logging.getLogger(__name__)
 
-STATE_BUCKETS = 16
-
-
-def _table_or_empty(spark: SparkSession, path: str, schema: str,
-                    read: Callable[[str], DataFrame]) -> DataFrame:
-    """The output table at ``path``, or an empty frame of ``schema`` when no batch has written
-    any row yet (the table folder is created by the first non-empty batch)."""
-    if fs.exists(spark, path):
-        return read(path)
-    return spark.createDataFrame([], schema)
+_ARRIVAL = "file string, line bigint, "
+_ORDER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORDER_FIELDS)
+_PAYMENT_SCHEMA = ", ".join(f"{name} string" for name in PAYMENT_COLUMNS)
 
 
 def line_stream(spark: SparkSession, source_dir: str, max_files: int = 1) -> DataFrame:
@@ -93,9 +79,9 @@ def orders_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, che
 
     run_available(line_stream(spark, source_dir, max_files), process, checkpoint,
                   "orders_stream_ingest")
-    schema = ", ".join(["file string", "line bigint", *[f"{n} {t}" for n, t in ORDER_FIELDS]])
-    return _table_or_empty(spark, table, schema,
-                           lambda p: read_ingested(spark, p, ORDER_COLUMNS)[0])
+    if not fs.exists(spark, table):  # no file has arrived yet
+        return spark.createDataFrame([], _ARRIVAL + _ORDER_SCHEMA)
+    return read_ingested(spark, table, ORDER_COLUMNS)[0]
 
 
 # ---------------------------------------------------------------------------------------------
@@ -106,69 +92,56 @@ def traffic_stream_totals(spark: SparkSession, source_dir: str, out_dir: str, ch
                           max_files: int = 1) -> DataFrame:
     """Keep per-phone 64-bit traffic totals current as log files arrive; invalid lines go to
     ``out_dir``/quarantine. Returns the totals table."""
-    totals, quarantine = os.path.join(out_dir, "totals"), os.path.join(out_dir, "quarantine")
+    totals = totals_table(os.path.join(out_dir, "totals"), "phone string, " + ", ".join(f"{c} bigint" for c in TRAFFIC_COUNTERS),
+                          ["phone"], TRAFFIC_COUNTERS)
+    quarantine = os.path.join(out_dir, "quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         ingested = parse_traffic(batch)
         ingested.rejected.write.mode("overwrite").parquet(
             os.path.join(quarantine, f"batch={batch_id}"))
-        sums = traffic_totals(ingested.valid).withColumn(
-            "bucket", bucket_of(["phone"], STATE_BUCKETS))
-        additive_merge(spark, totals, sums, ["phone"], TRAFFIC_COUNTERS, "bucket", batch_id)
+        totals.add(traffic_totals(ingested.valid), batch_id)
         batch.unpersist()
 
     run_available(line_stream(spark, source_dir, max_files), process, checkpoint,
                   "traffic_stream_totals")
-    schema = ", ".join(["phone string", *[f"{c} bigint" for c in TRAFFIC_COUNTERS]])
-    return _table_or_empty(spark, totals, schema, lambda p: read_merged(spark, p).select(
-        "phone", *TRAFFIC_COUNTERS))
+    return totals.read(spark)
 
 
 def word_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       max_files: int = 1) -> DataFrame:
     """Keep word counts (trimmed lines, single-space split) current as text files arrive."""
-    counts = os.path.join(out_dir, "counts")
+    counts = totals_table(os.path.join(out_dir, "counts"), "word string, count bigint", ["word"], ["count"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        words = word_count(batch).withColumn("bucket", bucket_of(["word"], STATE_BUCKETS))
-        additive_merge(spark, counts, words, ["word"], ["count"], "bucket", batch_id)
+        counts.add(word_count(batch), batch_id)
 
     run_available(line_stream(spark, source_dir, max_files), process, checkpoint,
                   "word_count_stream")
-    return _table_or_empty(spark, counts, "word string, count bigint",
-                           lambda p: read_merged(spark, p).select("word", "count"))
+    return counts.read(spark)
 
 
 def daily_sales_incremental(spark: SparkSession, source_dir: str, out_dir: str,
                             checkpoint: str, max_files: int = 1) -> DataFrame:
     """Keep the daily and monthly sales tables current as order files arrive.
 
-    Each batch adds its daily totals into the daily table, rewriting only the months it touches
-    (late lines update their own past day), then recomputes the monthly rows of those months from
-    the daily table. Returns (grain, period, total_amount) for both tables.
+    Each batch adds its totals to the days and months that it touches; late lines change their own past day.
+    Returns (grain, period, total_amount) for both tables.
     """
-    daily_path, monthly_path = os.path.join(out_dir, "daily"), os.path.join(out_dir, "monthly")
+    def sums(grain: str, name: str):
+        return totals_table(os.path.join(out_dir, name), f"{grain} string, total {MONEY_TYPE}, rest double", [grain],
+                            ["total", "rest"])
+
+    days, months = sums("day", "daily"), sums("month", "monthly")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        daily = daily_totals(parse_orders(batch).valid)
-        daily = daily.withColumn("month", F.substring("day", 1, 7))
-        daily = daily.checkpoint(eager=True)
-        additive_merge(spark, daily_path, daily, ["day"], ["total", "rest"], "month", batch_id)
-        touched = touched_values(daily, "month")
-        stored = read_merged(spark, daily_path).where(F.col("month").isin(touched))
-        monthly = monthly_from_daily(stored.select("day", "total", "rest")).withColumn(
-            "part", F.col("month"))
-        (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("part").parquet(monthly_path))
+        daily = days.add(daily_totals(parse_orders(batch).valid), batch_id)
+        months.add(monthly_from_daily(daily), batch_id)
 
     run_available(line_stream(spark, source_dir, max_files), process, checkpoint,
                   "daily_sales_incremental")
-    daily = _table_or_empty(spark, daily_path, f"day string, total {MONEY_TYPE}, rest double",
-                            lambda p: read_merged(spark, p).select("day", "total", "rest"))
-    monthly = _table_or_empty(spark, monthly_path, f"month string, total {MONEY_TYPE}, rest double",
-                              lambda p: spark.read.parquet(p).select("month", "total", "rest"))
-    return rollup_union(daily, monthly)
+    return rollup_union(days.read(spark), months.read(spark))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -180,52 +153,33 @@ def order_payment_stream_join(spark: SparkSession, orders_dir: str, payments_dir
     """Join order and payment lines arriving as two streams by order number.
 
     The state keeps, per order_sn, the order line with the greatest id (then last arrived), and per
-    order_id the online payment with the greatest payment id (then last arrived); both are
-    hash-bucketed by the order number. Each batch merges its lines into the state and rebuilds the
-    joined rows of the buckets it touched, so every order appears once, paired with its current
-    choice, however late either side arrives.
+    order_id the online payment with the greatest payment id (then last arrived). Each batch stores its
+    own choices and then pairs anew the order numbers that it holds, so every order appears once, with its
+    current choice, however late either side arrives.
     """
-    order_state = os.path.join(out_dir, "order_state")
-    payment_state = os.path.join(out_dir, "payment_state")
-    joined_path = os.path.join(out_dir, "joined")
+    choice = ["id", "file", "line"]
+    order_state = latest_table(os.path.join(out_dir, "order_state"), _ARRIVAL + _ORDER_SCHEMA, "order_sn", choice)
+    payment_state = latest_table(os.path.join(out_dir, "payment_state"), _ARRIVAL + _PAYMENT_SCHEMA, "order_id", choice)
+    paid = ", ".join(f"payment_{c} string" for c in PAYMENT_COLUMNS[1:])
+    pairs = latest_table(os.path.join(out_dir, "joined"), f"{_ORDER_SCHEMA}, {paid}, paired_in bigint", "order_sn", ["paired_in"])
     orders = line_stream(spark, orders_dir, max_files).withColumn("side", F.lit("order"))
     payments = line_stream(spark, payments_dir, max_files).withColumn("side", F.lit("payment"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         o = parse_orders(batch.where(F.col("side") == "order").drop("side")).valid
-        o = latest_by_key(o, ["order_sn"], ["id", "file", "line"], ["file", "line", *ORDER_COLUMNS])
-        o = o.select("file", "line", *ORDER_COLUMNS).withColumn(
-            "bucket", bucket_of(["order_sn"], STATE_BUCKETS))
-        p = eligible_payments(parse_payments(batch.where(F.col("side") == "payment")
-                                             .drop("side")).valid)
-        p = latest_by_key(p, ["order_id"], ["id", "file", "line"],
-                          ["file", "line", *PAYMENT_COLUMNS])
-        p = p.select("file", "line", *PAYMENT_COLUMNS).withColumn(
-            "bucket", bucket_of(["order_id"], STATE_BUCKETS))
-        latest_merge(spark, order_state, o, ["order_sn"], ["id", "file", "line"], "bucket")
-        latest_merge(spark, payment_state, p, ["order_id"], ["id", "file", "line"], "bucket")
-        touched = touched_values(o.select("bucket").unionByName(p.select("bucket")), "bucket")
-        os_ = spark.read.parquet(order_state).where(F.col("bucket").isin(touched))
-        ps_ = spark.read.parquet(payment_state).where(F.col("bucket").isin(touched))
-        joined = os_.join(ps_, (os_["order_sn"] == ps_["order_id"]) &
-                          (os_["bucket"] == ps_["bucket"]))
-        out = joined.select(*[os_[c] for c in ORDER_COLUMNS],
-                            *[ps_[c].alias(f"payment_{c}") for c in PAYMENT_COLUMNS[1:]],
-                            os_["bucket"])
-        # State only gains keys, so a bucket's pairs can change but never disappear.
-        (out.checkpoint(eager=True).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(joined_path))
+        p = eligible_payments(parse_payments(batch.where(F.col("side") == "payment").drop("side")).valid)
+        o = order_state.add(order_state.combine(o.select("file", "line", *ORDER_COLUMNS)), batch_id)
+        p = payment_state.add(payment_state.combine(p.select("file", "line", *PAYMENT_COLUMNS)), batch_id)
         batch.unpersist()
+        # State only gains order numbers, so pairs can change but never disappear.
+        touched = o.select("order_sn").union(p.select("order_id")).distinct()
+        known = order_state.combine(order_state.changes(spark).join(touched, "order_sn", "left_semi"))
+        paying = payment_state.combine(payment_state.changes(spark).join(
+            touched.withColumnRenamed("order_sn", "order_id"), "order_id", "left_semi"))
+        pairs.add(known.join(paying, known["order_sn"] == paying["order_id"])
+                  .select(*[known[c] for c in ORDER_COLUMNS], *attached_payment(paying), F.lit(batch_id).cast("bigint").alias("paired_in")),
+                  batch_id)
 
     run_available(orders.unionByName(payments), process, checkpoint, "order_payment_stream_join")
-    if not fs.exists(spark, joined_path):
-        return spark.createDataFrame([], _joined_schema(spark))
-    return spark.read.parquet(joined_path).drop("bucket")
-
-
-def _joined_schema(spark: SparkSession):
-    from tidewater.schemas import ORDER_FIELDS
-    cols = [f"{n} {t}" for n, t in ORDER_FIELDS]
-    cols += [f"payment_{c} string" for c in PAYMENT_COLUMNS[1:]]
-    return ", ".join(cols)
+    return pairs.read(spark).drop("paired_in")

@@ -1,100 +1,75 @@
-"""Idempotent merges of a micro-batch into a partitioned table.
-
-Both merges rewrite only the partitions the batch touches (dynamic partition overwrite): the
-touched partition values are listed (their number is bounded by the partitioning), only those
-folders are read, merged with the batch, frozen with a checkpoint so the write does not read the
-files it replaces, and written back.
-
-* ``latest_merge``: per key, the row greatest in an ordering wins. Merging the same rows again
-  changes nothing, so a batch re-run after a failure is harmless.
-* ``additive_merge``: per key, measures are added. Each row remembers the last batch id added into
-  it, and a batch whose id is not newer is skipped, so a re-run batch is never counted twice even
-  when its earlier attempt had already replaced some partitions.
+"""Tables that a stream keeps current, stored as the changes of its batches.
+
+Every batch adds a folder of its own, and readers combine the folders. No stored file is ever replaced or deleted, so a
+stop at any moment loses nothing: a batch that runs again adds another folder, and readers take one complete folder for
+each batch. From time to time everything so far is combined into a single folder, where readers then start. A batch
+thus writes only its own changes, however large the table is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import uuid
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.latest import latest_by_key
-from tidewater.session import checkpoint_dir
 from tidewater.sources import fs
 
-APPLIED = "_applied_batch"
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """A stable hash bucket of the key columns, for partitioning state tables."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def _write_partitions(df: DataFrame, path: str, part: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
-
-
-def touched_values(batch: DataFrame, part: str) -> list:
-    """The partition values a batch touches. Bounded by the table's partitioning (a fixed number
-    of hash buckets, or calendar months), so collecting them is safe."""
-    return [r[0] for r in batch.select(part).distinct().collect()]
-
-
-def _existing(spark: SparkSession, path: str, touched: list, part: str) -> DataFrame | None:
-    if not fs.exists(spark, path):
-        return None
-    # A literal list lets the scan prune to the touched partition folders.
-    return spark.read.parquet(path).where(F.col(part).isin(touched))
-
-
-def latest_merge(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                 order: Sequence[str], part: str) -> None:
-    """Upsert ``batch`` into the table at ``path`` (partitioned by ``part``): per key the row
-    greatest in ``order`` wins. ``batch`` must carry every table column, ``part`` included."""
-    checkpoint_dir(spark)
-    cols = batch.columns
-    touched = touched_values(batch, part)
-    if not touched:
-        return
-    old = _existing(spark, path, touched, part)
-    rows = batch if old is None else old.select(*cols).unionByName(batch)
-    merged = latest_by_key(rows, keys, order, cols).select(*cols).checkpoint(eager=True)
-    _write_partitions(merged, path, part)
-
-
-def additive_merge(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                   measures: Sequence[str], part: str, batch_id: int) -> None:
-    """Add the measures of ``batch`` (one row per key) into the table at ``path``.
-
-    Rows whose last applied batch is ``batch_id`` or later are left as they are."""
-    checkpoint_dir(spark)
-    keys, measures = list(keys), list(measures)
-    new = batch.select(*keys, part, *[F.col(m).alias(f"_new_{m}") for m in measures])
-    touched = touched_values(new, part)
-    if not touched:
-        return
-    old = _existing(spark, path, touched, part)
-    if old is None:
-        merged = new.select(*keys, part, *[F.col(f"_new_{m}").alias(m) for m in measures],
-                            F.lit(batch_id).cast("bigint").alias(APPLIED))
-    else:
-        j = old.join(new, [*keys, part], "full")
-        fresh = F.col(APPLIED).isNull() | (F.col(APPLIED) < batch_id)
-        has_new = F.col(f"_new_{measures[0]}").isNotNull()
-        vals = []
-        for m in measures:
-            add = F.when(has_new & fresh, F.col(f"_new_{m}"))
-            vals.append((F.coalesce(F.col(m), F.lit(0)) + F.coalesce(add, F.lit(0))).cast(
-                batch.schema[m].dataType).alias(m))
-        applied = F.when(has_new, F.greatest(F.coalesce(F.col(APPLIED), F.lit(batch_id)),
-                                             F.lit(batch_id))).otherwise(F.col(APPLIED))
-        merged = j.select(*keys, part, *vals, applied.cast("bigint").alias(APPLIED))
-    _write_partitions(merged.checkpoint(eager=True), path, part)
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """The merged table, without its bookkeeping columns."""
-    df = spark.read.parquet(path)
-    return df.drop(APPLIED) if APPLIED in df.columns else df
+COMPACT_EVERY = 50
+
+
+class ChangeTable(NamedTuple):
+    """A table under ``path`` with the columns of ``schema``. ``combine`` reduces the changes of any number of batches to
+    the table's rows; it must give the same result when parts were combined before."""
+
+    path: str
+    schema: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def add(self, changes: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY) -> DataFrame:
+        """Store the changes of a batch and return them as stored. Adding a batch again changes nothing."""
+        stored = self._write(changes, batch_id, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            self._write(self.read(changes.sparkSession), 0, batch_id)
+        return stored
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> DataFrame:
+        folder = os.path.join(self.path, f"{first:010d}-{last:010d}-{uuid.uuid4().hex[:12]}")
+        rows.write.parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        """The stored changes of all batches, each batch once. At most ``compact_every`` batches and what repeated runs
+        left are listed beyond the last combined folder."""
+        spans = []
+        for folder in fs.list_dir(spark, self.path):
+            first, last, _ = os.path.basename(folder).split("-")
+            spans.append((int(first), -int(last), folder))
+        chosen, done = [], -1
+        for first, last, folder in sorted(spans):
+            if first > done and fs.exists(spark, f"{folder}/_SUCCESS"):
+                chosen.append(folder)
+                done = -last
+        return spark.read.schema(self.schema).parquet(*chosen) if chosen else spark.createDataFrame([], self.schema)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table after all batches so far."""
+        return self.combine(self.changes(spark))
+
+
+def totals_table(path: str, schema: str, keys: Sequence[str], measures: Sequence[str]) -> ChangeTable:
+    """A table of sums per key, to which every batch adds its own."""
+    def combine(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*keys).agg(*[F.sum(m).cast(changes.schema[m].dataType).alias(m) for m in measures])
+
+    return ChangeTable(path, schema, combine)
+
+
+def latest_table(path: str, schema: str, key: str, order: Sequence[str]) -> ChangeTable:
+    """A table with one row per key, the greatest in ``order``, whatever the order in which batches arrive."""
+    return ChangeTable(path, schema, lambda changes: latest_by_key(changes, [key], order, changes.columns)
+                       .select(*changes.columns))
