@@ -26,7 +26,20 @@ def test_lines_are_numbered_in_file_order_across_splits(spark):
     assert [v for _, v in a] == lines
     assert len({n for n, _ in a}) == len(a)
     b = sorted((r.line, r.value) for r in rows if r.file.endswith("b.txt"))
-    assert [v for _, v in b] == ["first", "second"] and b[0][0] == 1
+    assert [v for _, v in b] == ["first", "second"] and b[0][0] < b[1][0]
+
+
+def test_lines_are_numbered_in_the_scan_and_blank_lines_keep_their_place(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"\xef\xbb\xbffirst\n" + b"\n" * 40_000 + b"last\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_text_lines(spark, str(tmp_path))
+        assert "Python" not in df._jdf.queryExecution().executedPlan().toString()
+        rows = sorted((r.line, r.value) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [value for _, value in rows] == ["first", *[""] * 40_000, "last"] and len({n for n, _ in rows}) == 40_002
 
 
 def test_custom_delimiter_records_span_lines(spark):

@@ -23,35 +23,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Text files as a line table: ``file`` (source path), ``line`` and ``value``.
 
-    ``line`` orders the lines of one file: it is the file split's byte offset plus the 1-based
-    index of the line within the split, so it grows with the position in the file (and equals the
-    line number when the file is read as one split). ``line_sep`` sets a custom record delimiter.
-    No shuffle: each partition numbers its own splits.
+    ``line`` orders the lines of one file: it is the byte where the line's split starts, plus the place of the line
+    among the rows of its task. Splits of full size have a task of their own or follow each other in one, so numbers
+    grow with the position in the file; they may have gaps. A byte-order mark at the start of a file is dropped.
+    ``line_sep`` sets a custom record delimiter. Nothing is shuffled.
     """
     reader = spark.read
     if line_sep is not None:
         reader = reader.option("lineSep", line_sep)
-    df = reader.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        "value",
-    )
-    return df.mapInPandas(_number_split_lines, "file string, line bigint, value string")
-
-
-def _number_split_lines(batches):
-    import pandas as pd
-
-    # Lines of one split are contiguous and in file order inside a partition.
-    seen: dict[tuple[str, int], int] = {}
-    for pdf in batches:
-        idx = pdf.groupby(["file", "_start"], sort=False).cumcount()
-        base = [seen.get((f, s), 0) for f, s in zip(pdf["file"], pdf["_start"])]
-        line = pdf["_start"].astype("int64") + idx.astype("int64") + 1
-        line = line + pd.Series(base, index=pdf.index, dtype="int64")
-        for (f, s), n in pdf.groupby(["file", "_start"], sort=False).size().items():
-            seen[(f, s)] = seen.get((f, s), 0) + int(n)
-        yield pdf.assign(line=line)[["file", "line", "value"]]
+    start = F.col("_metadata.file_block_start")
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    # A split also reads the line that starts right behind it, hence one more for later splits.
+    return reader.text(path).select(F.col("_metadata.file_path").alias("file"),
+                                    (start + place + F.when(start > 0, 2).otherwise(1)).alias("line"), "value")
 
 
 def text_field(c: Column | str, null_token: str = "null") -> Column:
