@@ -3,11 +3,13 @@ jobs, pushed-down partition filters, counters that add up, and results that do n
 the number of shuffle partitions."""
 
 import os
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows_equal, spark_rows
-from tests.rows import line_table, order_line
+from tests.rows import line_table, order_line, payment_line
 from tidewater.operators.sequence import global_positions, group_sequence
 from tidewater.plans import orders as O
 from tidewater.plans import payments as P
@@ -167,3 +169,24 @@ def test_refund_share_counts_each_order_once_in_its_latest_state(spark):
                       "refund_amount": 6.25}
     assert got[8] == {"goods_id": 8, "orders": 1, "refund_orders": 1, "refund_share": 1.0,
                       "refund_amount": 4.0}
+
+
+def test_orders_of_one_payment_are_spread_and_shuffled_once(spark):
+    # Made-up lines: a third of the orders name one payment; every line comes twice.
+    lines = [order_line(id=n, order_sn=f"o{n}", pay_id="hot" if n % 3 == 0 else f"p{n}") for n in range(3000)] * 2
+    orders = parse_orders(line_table(spark, lines)).valid
+    payments = P.parse_payments(line_table(spark, [payment_line("hot", "CASH", "x"), *[payment_line(f"p{n}", "CASH", "x") for n in range(3000)]])).valid
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, value in limits.items():
+            spark.conf.set(key, value)
+        plain, spread = P.payment_lookup_join(orders, payments), P.payment_lookup_join(orders, payments, ["hot"])
+        assert _plan(spread).count("Exchange hashpartitioning(pay_id") == 1
+        assert _plan(spread).count("Exchange") == 3  # payments: their latest lines, then the join
+        sizes = [r[1] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 8 and max(sizes) < 2 * median(sizes)
+        assert sorted(r.order_sn for r in spread.collect()) == sorted(r.order_sn for r in plain.collect()) == sorted({f"o{n}" for n in range(3000)})
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)

@@ -49,7 +49,8 @@ def group_sequence(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     row in column ``last_flag``."""
     groups = list(groups)
     pos = global_positions(df, [*groups, *order], "_pos")
-    bounds = pos.groupBy(*groups).agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"))
+    # Stored, since adaptive execution splits a large group only where the join follows a shuffle on both sides.
+    bounds = pos.groupBy(*groups).agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last")).checkpoint()
     out = pos.join(bounds, groups)
     extra = [(F.col("_pos") - F.col("_first") + 1).cast("int").alias(name)]
     if last_flag:

@@ -29,7 +29,7 @@ from tidewater.operators.aggregates import MONEY_TYPE, approx_distinct, exact_su
 from tidewater.operators.latest import latest_by_key, merge_latest
 from tidewater.operators.sequence import global_positions, group_sequence
 from tidewater.schemas import ORDER_COLUMNS, ORDER_FIELDS
-from tidewater.session import work_dir
+from tidewater.session import checkpoint_dir, work_dir
 from tidewater.sources.delimited import read_table, read_text_lines, write_delimited
 from tidewater.sources.fs import exists, list_dir
 from tidewater.sources.ingest import Ingested, read_ingested
@@ -468,10 +468,12 @@ def goods_sales_top(valid: DataFrame, products: DataFrame, k: int = 10) -> DataF
               .agg(F.count(F.lit(1)).alias("lines"),
                    exact_sum("actual_amount").alias("total_amount")))
     top = totals.orderBy(F.desc("total_amount"), "goods_id").limit(k)
-    # The top-k side has at most k rows, so broadcasting it is safe; the product table is only
-    # scanned for its id and name columns.
-    names = products.select(F.col("id").alias("goods_id"), F.col("name").alias("goods_name"))
-    joined = F.broadcast(top).join(names, "goods_id", "left")
+    # Both broadcast sides have at most k rows: the product table is filtered where it is read.
+    checkpoint_dir(valid.sparkSession)
+    top = top.checkpoint()
+    names = (products.select(F.col("id").alias("goods_id"), F.col("name").alias("goods_name"))
+             .join(F.broadcast(top.select("goods_id")), "goods_id"))
+    joined = top.join(F.broadcast(names), "goods_id", "left")
     w = Window.orderBy(F.desc("total_amount"), "goods_id")
     return joined.select(F.row_number().over(w).cast("int").alias("rank"), "goods_id",
                          "goods_name", "lines", "total_amount")

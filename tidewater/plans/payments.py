@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import clock_seconds, day_of, has_datetime_shape
@@ -87,22 +88,38 @@ def payment_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Joins
 
 
-def payment_lookup_join(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def frequent_payment_ids(spark: SparkSession, data_dir: str) -> list[str]:
+    """Payment ids named by a large share of the order lines, from a sample of one line in a hundred. At most 1,000 are
+    returned, so any other id has less than a thousandth of the lines. Results don't depend on this list."""
+    counts = (parse_orders(order_lines(spark, data_dir).sample(0.01, seed=1)).valid.where(F.col("pay_id") != "")
+              .groupBy("pay_id").count().where(F.col("count") > 1000))
+    return [r.pay_id for r in counts.orderBy(F.desc("count")).limit(1000).collect()]
+
+
+def payment_lookup_join(orders: DataFrame, payments: DataFrame, frequent: Sequence[str] = ()) -> DataFrame:
     """Each valid order line with the current record of its payment, by pay_id = payment id.
 
-    Identical output rows appear once. The current payment is unique per id, so an output row is
-    determined by its order row: order rows are de-duplicated before the join (an aggregation that
-    drops exact copies inside each partition first), and the join itself is left to the planner,
-    whose skew handling can split a pay_id shared by many orders.
+    Identical output rows appear once. Order lines are shuffled a single time, by pay_id: copies of a line meet there, and
+    so does its payment. The lines of ``frequent`` payment ids are spread over all partitions, each of which gets
+    a copy of the payment.
     """
-    current = current_payments(payments).where(F.col("id") != "")
-    order_side = orders.select(*ORDER_COLUMNS).where(F.col("pay_id") != "").dropDuplicates()
-    joined = order_side.join(current, order_side["pay_id"] == current["id"], "inner")
+    parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")) if frequent else 1
+
+    def spread(key: str, frequent_part: Column, part: Column) -> Column:
+        return F.when(F.col(key).isin(list(frequent)), frequent_part).otherwise(part) if frequent else part
+
+    part = spread("pay_id", F.pmod(F.xxhash64("id", "order_sn", "utime"), F.lit(parts)).cast("int"), F.lit(0))
+    order_side = (orders.select(*ORDER_COLUMNS).where(F.col("pay_id") != "").withColumn("_part", part)
+                  .repartition("pay_id", "_part").dropDuplicates())
+    copies = spread("id", F.sequence(F.lit(0), F.lit(parts - 1)), F.array(F.lit(0)))
+    current = current_payments(payments).where(F.col("id") != "").withColumn("_copy", F.explode(copies))
+    joined = order_side.join(current, (order_side["pay_id"] == current["id"]) & (F.col("_part") == F.col("_copy")))
     return joined.select(*[order_side[c] for c in ORDER_COLUMNS], *attached_payment(current))
 
 
 def payment_lookup_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    joined = payment_lookup_join(valid_orders(spark, data_dir), valid_payments(spark, data_dir))
+    joined = payment_lookup_join(valid_orders(spark, data_dir), valid_payments(spark, data_dir),
+                                 frequent_payment_ids(spark, data_dir))
     return _write_joined(spark, joined, "payment_lookup_join")
 
 
@@ -225,7 +242,8 @@ def order_identity_clusters(current_orders_df: DataFrame, current_payments_df: D
                           F.concat(F.lit("card:"), "bank_card").alias("attr")))
     items = orders.select(F.col("order_sn").alias("item"))
     comp = bipartite_components(items, phone_edges.unionByName(card_edges))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    # Stored, so that adaptive execution can split a giant cluster in the join.
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
     return (comp.join(sizes, "component")
             .select(F.col("item").alias("order_sn"), F.col("component").alias("cluster"),
                     "cluster_size"))
