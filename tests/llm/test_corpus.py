@@ -123,6 +123,21 @@ def test_context_decides_on_local_phone_numbers(spark):
     assert all(clean[n] == ("please call [phone] today" if n % 2 == 0 else texts[n]) for n in range(600))
 
 
+def test_the_end_of_a_sentence_is_no_address(spark):
+    # Invented addresses in plain prose.
+    texts = [f"{prose(n, 30)} the river is green. Stones lie in it, says ann{n}@mail.example.org today" for n in range(1000)]
+    texts += ["We will look (at) home. Bring the map.", "write to ann (at) mail (dot) example (dot) org today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert clean[1000] == texts[1000] and clean[1001] == "write to [email] today"
+    assert all(clean[n] == texts[n].replace(f"ann{n}@mail.example.org", "[email]") for n in range(1000))
+
+
+@pytest.mark.parametrize("text", ["½ ² ①", "Ⅷ", "12 _ 3", "", None])
+def test_signs_that_are_no_letters_have_no_language(text):
+    assert language.feature_counts(text) is None
+
+
 def test_near_duplicates(docs, empty):
     groups = near_dedup.near_groups(docs).collect()
     assert len(groups) == docs.count()

@@ -13,12 +13,12 @@ languages with equal scores the first by name is taken; the text's length has no
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ LONGEST = 3
 SMOOTHING = 0.5
 MIN_SCORE = 0.5
 
-_OTHER = re.compile(r"[\W\d_]+")
+_OTHER = regex.compile(r"\P{L}+")
 _STRETCH = 1 << 16
 
 
