@@ -5,19 +5,18 @@ forward recursion in log space. The vocabulary's own scores weight the segmentat
 the training words replaces them by the expected use of each piece, with the old scores as the prior.
 A document's score adds up its words and the end of the text.
 
-Each distinct word is scored once. The most frequent words, a fixed number, go to every task, which adds
+Each distinct word is scored once. The most frequent words of ordinary length, a fixed number, go to every task, which adds
 them up while it reads the texts; only the rest are joined by word. No word is left out, and none of the
 frequent ones makes a hot key. A plain word model with add-one smoothing is reported beside.
 
 Defined results for odd input: a null text is an empty one and scores as its end alone; A-Z count as a-z;
-words over 64 characters are scored in stretches; rows that repeat both identifier and text each get a row;
+words may have any length; rows that repeat both identifier and text each get a row;
 without training documents the vocabulary's own scores remain.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,13 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.language import held_out
-from tidewater.llm.lattice import LatticeBuilder, Vocabulary, default_model, expected_pieces, read_vocabulary
+from tidewater.llm.lattice import LatticeBuilder, Vocabulary, default_model, read_vocabulary
 from tidewater.llm.tables import read_documents, stored
 
 FREQUENT_WORDS = 200_000
 PRIOR_USES = 1000.0
 
-_STRETCH = re.compile(r" ?\S{1,64}|\s", re.ASCII)
+_FREQUENT_BYTES = 64
 _WORDS_HELD = 400_000
 
 
@@ -66,11 +65,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("trained").alias("trained")))
 
 
-def _stretches(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
-    """The chunks that words are scored as, and how many chunks each has."""
-    parts = [[b" " + word] if len(word) <= 64 else [part.encode() for part in _STRETCH.findall(f" {word.decode()}")]
-             for word in words]
-    return [part for found in parts for part in found], np.fromiter(map(len, parts), np.int64, len(parts))
+def _chunks(words: pa.Array) -> list[bytes]:
+    return [b" " + word for word in words.to_pylist()]
 
 
 def learned_weights(counts: DataFrame, vocabulary: Vocabulary, texts: int) -> np.ndarray:
@@ -83,8 +79,7 @@ def learned_weights(counts: DataFrame, vocabulary: Vocabulary, texts: int) -> np
         uses = np.zeros(len(shared.value.weights))
         for batch in batches:
             if batch.num_rows:
-                chunks, parts = _stretches(batch.column(0).to_pylist())
-                uses += expected_pieces(builder.build(chunks), np.repeat(batch.column(1).to_numpy(), parts), len(uses))
+                uses += builder.expected_pieces(_chunks(batch.column(0)), batch.column(1).to_numpy())
         at = np.flatnonzero(uses)
         yield pa.record_batch([pa.array(at, pa.int32()), pa.array(uses[at])], names=["piece", "uses"])
 
@@ -105,8 +100,7 @@ def scored_words(counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray)
         builder = LatticeBuilder(*shared.value)
         for batch in batches:
             if batch.num_rows:
-                chunks, parts = _stretches(batch.column(0).to_pylist())
-                total = np.add.reduceat(builder.build(chunks).total, np.cumsum(parts) - parts) / math.log(10)
+                total = builder.log_totals(_chunks(batch.column(0))) / math.log(10)
                 yield pa.record_batch([*batch.columns, pa.array(total)], names=["word", "n", "trained", "score"])
 
     return counts.select("word", "n", "trained").mapInArrow(score, "word binary, n long, trained long, score double")
@@ -130,7 +124,8 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
     def base(uses: float | Column) -> float | Column:
         return (F.log10(uses + 1.0) if isinstance(uses, Column) else math.log10(uses + 1)) - math.log10(tokens + distinct + 1)
 
-    frequent = table.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "trained", "score").toPandas()
+    frequent = (table.where(F.octet_length("word") <= _FREQUENT_BYTES).orderBy(F.desc("n"), "word").limit(frequent_words)
+                .select("word", "trained", "score").toPandas())
     known = dict(zip(map(bytes, frequent["word"]), zip(frequent["trained"] > 0, map(base, frequent["trained"]),
                                                        frequent["score"], strict=True), strict=True))
     shared = spark.sparkContext.broadcast(known)

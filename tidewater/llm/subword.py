@@ -3,7 +3,7 @@
 A text is cut before every white-space character. Forward filtering sums the probabilities of all
 segmentations of a chunk into vocabulary pieces; backward sampling then draws one of them from its end.
 The random numbers depend only on the seed, the document's key, the chunk's place and the step, so a
-document gets the same segmentation in every run, task and batch. Decoding joins the pieces' bytes and
+document gets the same segmentation in every run, task and batch. A long word is filtered and sampled in blocks. Decoding joins the pieces' bytes and
 gives back the text exactly.
 
 Defined results for odd input: a null or empty text has no pieces, and null stays null after decoding; any
@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import chain, count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,32 +24,55 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.lattice import LatticeBuilder, Vocabulary, default_model, read_vocabulary
+from tidewater.llm.lattice import LONG_WORD, LatticeBuilder, Lattices, Vocabulary, default_model, read_vocabulary
 from tidewater.llm.shingles import mix
 from tidewater.llm.tables import payload, read_documents
 
 # Below 1, unlikely segmentations are drawn more often.
 SHARPNESS = 0.5
 
-# White space and the word behind it; very long words are cut.
-_CHUNK = re.compile(r"\s?\S{1,64}|\s")
+# White space and the word behind it.
+_CHUNK = re.compile(r"\s?\S+|\s")
 # Texts are taken up together until they have so many characters or distinct chunks, which take most of the memory.
 _CHARACTERS_AT_ONCE = 1 << 20
 _CHUNKS_AT_ONCE = 1 << 16
 _STRETCH = 1 << 18
 
+# The random numbers are a linear congruential sequence modulo 2^64.
+_FACTOR, _STEP = 6364136223846793005, 1442695040888963407
+
+
+def _runs(chunks: list[str]) -> Iterator[list[str]]:
+    """The chunks in order, with each long word by itself."""
+    for long, run in groupby(chunks, lambda chunk: len(chunk) > LONG_WORD):
+        if long:
+            yield from ([chunk] for chunk in run)
+        else:
+            yield list(run)
+
 
 def _stretches(text: str) -> Iterator[tuple[int, list[str], int]]:
-    """(place of the first chunk, chunks, characters) for stretches of the text, behind the space put before it."""
+    """(place of the first chunk, chunks, characters) for stretches of the text, behind the space put before it. A long
+    word is a stretch of its own."""
     text, start, place = f" {text}" if text else "", 0, 0
     while start < len(text):
         end = start + _STRETCH
         chunks = _CHUNK.findall(text, start, end)
-        if end < len(text) and len(chunks) > 1:
-            chunks.pop()  # the end of the stretch may have cut it short
-        size = sum(map(len, chunks))
-        yield place, chunks, size
-        start, place = start + size, place + len(chunks)
+        if end < len(text):  # the end of the stretch may have cut the last chunk short
+            chunks = chunks[:-1] or [_CHUNK.match(text, start).group()]
+        for some in _runs(chunks) if max(map(len, chunks)) > LONG_WORD else [chunks]:
+            size = sum(map(len, some))
+            yield place, some, size
+            start, place = start + size, place + len(some)
+
+
+def _bounds(lattices: Lattices) -> np.ndarray:
+    """Node + cumulative probability of its edges: one ascending array for all nodes."""
+    first = np.flatnonzero(np.diff(lattices.ends, prepend=-1))
+    passed = np.cumsum(lattices.chances)
+    passed -= np.repeat((passed - lattices.chances)[first], np.diff(first, append=len(passed)))
+    passed[np.append(first[1:], len(passed)) - 1] = 1.0
+    return lattices.ends + np.minimum(passed, 1.0)
 
 
 class Sampler:
@@ -65,6 +88,11 @@ class Sampler:
         portion, size, distinct = [], 0, set()
         for at, text in enumerate(texts):
             for place, chunks, characters in _stretches(text or ""):
+                if len(chunks[0]) > LONG_WORD:
+                    self._encode_portion(portion, keys, found)
+                    portion, size, distinct = [], 0, set()
+                    found[at].append(self.draw_long(chunks[0].encode(), keys[at], place))
+                    continue
                 portion.append((at, place, chunks))
                 distinct.update(chunks)
                 size += characters
@@ -88,12 +116,7 @@ class Sampler:
         known: dict[str, int] = defaultdict(count().__next__)  # numbers each distinct chunk
         words = np.fromiter(map(known.__getitem__, chain.from_iterable(chunks)), np.int32, lengths.sum())
         lattices = self.builder.build([word.encode() for word in known])
-        # Node + cumulative probability of its edges: one ascending array for all nodes.
-        first = np.flatnonzero(np.diff(lattices.ends, prepend=-1))
-        passed = np.cumsum(lattices.chances)
-        passed -= np.repeat((passed - lattices.chances)[first], np.diff(first, append=len(passed)))
-        passed[np.append(first[1:], len(passed)) - 1] = 1.0
-        bounds = lattices.ends + np.minimum(passed, 1.0)
+        bounds = _bounds(lattices)
         place = np.arange(len(words)) + np.repeat(np.array(places) - np.cumsum(lengths) + lengths, lengths)
         seed = mix(np.repeat(np.array(keys, dtype=np.int64).view(np.uint64), lengths) + place.astype(np.uint64))
         # Equal chunks side by side, so that look-ups stay close together in memory.
@@ -102,7 +125,7 @@ class Sampler:
         steps = np.zeros(len(words), dtype=np.int64)
         seed = seed[active]
         while len(active):
-            seed = seed * np.uint64(6364136223846793005) + np.uint64(1442695040888963407)
+            seed = seed * np.uint64(_FACTOR) + np.uint64(_STEP)
             chance = (seed >> np.uint64(11)) * 2.0 ** -53
             edge = np.searchsorted(bounds, node + chance, side="right")
             drawn.append((active, lattices.pieces[edge]))
@@ -116,6 +139,20 @@ class Sampler:
             out[ends[at] - step] = pieces
         return np.split(out, np.concatenate(([0], ends))[np.cumsum(lengths)][:-1])
 
+    def draw_long(self, word: bytes, key: int, place: int, block_size: int = LONG_WORD) -> np.ndarray:
+        """Piece ids of one long word: filtered block by block, then sampled from the last block back to the first."""
+        seed = int(mix(np.array([(key + place) % 2 ** 64], dtype=np.uint64))[0])
+        node, drawn = len(word) - 1, []
+        for block, _ in reversed(list(self.builder.blocks(word, block_size))):
+            lattices = self.builder.build([block.data], block.known)
+            bounds = _bounds(lattices)
+            while node >= block.start + len(block.known):
+                seed = (seed * _FACTOR + _STEP) % 2 ** 64
+                edge = np.searchsorted(bounds, node - block.start + (seed >> 11) * 2.0 ** -53, side="right")
+                drawn.append(lattices.pieces[edge])
+                node = block.start + int(lattices.starts[edge])
+        return np.array(drawn[::-1], dtype=np.int32)
+
 
 def decode_pieces(ids: np.ndarray, pieces: list[bytes | None]) -> str:
     """The text that was encoded: the pieces' bytes without the space put before the first word."""
