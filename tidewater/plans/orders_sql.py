@@ -247,3 +247,22 @@ SELECT goods_id, count(*) AS orders, count(*) FILTER (WHERE refunded) AS refund_
          AS refund_amount
 FROM r GROUP BY 1
 """
+
+ORDER_FIELD_PROFILE_SQL = f"""
+WITH split_lines AS (SELECT string_split(value, '##') AS a FROM order_lines),
+fields AS (SELECT unnest(range(48)) AS position, unnest(list_concat(a[1:47], [{_raw(47)}])) AS v
+           FROM split_lines WHERE len(a) >= 48),
+filled AS (SELECT *, regexp_full_match(trim(v), '{_DEC}') AND isfinite(TRY_CAST(trim(v) AS DOUBLE)) AS is_number
+           FROM fields WHERE trim(v) <> ''),
+ranked AS (SELECT position, v, count(*) AS n FROM filled GROUP BY position, v
+           QUALIFY row_number() OVER (PARTITION BY position ORDER BY count(*) DESC, v) = 1),
+profile AS (SELECT position, count(*) AS filled, count(*) FILTER (WHERE is_number) AS numeric_values,
+                   count(DISTINCT v) AS distinct_values, max(length(v)) AS longest, min(v) AS least_value,
+                   max(v) AS greatest_value FROM filled GROUP BY position),
+names AS (SELECT unnest(range(48)) AS position, unnest(string_split('{ORDER_COLUMN_LIST}', ', ')) AS field)
+SELECT CAST(position AS INTEGER) AS position, field, coalesce(filled, 0) AS filled,
+       coalesce(numeric_values, 0) AS "numeric", coalesce(distinct_values, 0) AS distinct_values,
+       CAST(coalesce(longest, 0) AS INTEGER) AS longest, least_value, greatest_value, v AS top_value,
+       coalesce(n, 0) AS top_count
+FROM names LEFT JOIN profile USING (position) LEFT JOIN ranked USING (position)
+"""
