@@ -133,6 +133,15 @@ def test_the_end_of_a_sentence_is_no_address(spark):
     assert all(clean[n] == texts[n].replace(f"ann{n}@mail.example.org", "[email]") for n in range(1000))
 
 
+def test_every_span_and_sentence_end_is_learned_from(spark):
+    # Invented addresses.
+    text = " and ".join(f"ann{n}@mail.example.org" for n in range(25_000))
+    docs = spark.createDataFrame([(1, text), (2, "It is so. We go on. They do not. You do."), (3, None)], "doc_id long, text string")
+    _, spans, ends = personal_data.proposed(docs, "text", "doc_id")
+    counts = {r.label: r.n for r in personal_data.examples(spans, ends).groupBy("label").agg(F.sum("weight").alias("n")).collect()}
+    assert counts == {1.0: 25_000, 0.0: 3}
+
+
 @pytest.mark.parametrize("text", ["½ ² ①", "Ⅷ", "12 _ 3", "", None])
 def test_signs_that_are_no_letters_have_no_language(text):
     assert language.feature_counts(text) is None

@@ -4,9 +4,11 @@ Two generators per kind propose spans, which may overlap: the standard notation,
 ``at`` signs and dots, other separators, no country code). Standard spans that pass their kind's check
 are always kept. Others must pass it too, and gradient-boosted trees rate them by format and context. The trees
 learn which standard spans pass, from features that don't tell the outcome: a phone number and any other number
-look alike to them but for the words and marks around. Since every standard e-mail address passes, words around the end
-of a sentence, one place in some of the texts, show the trees what no address looks like. Each format's threshold is the least one that reaches
-the wanted precision on spans that were not trained on. Everything runs as DataFrame operations: a text is read once, and only its spans travel on.
+look alike to them but for the words and marks around. Since every standard e-mail address passes, the words around the
+ends of sentences show the trees what no address looks like. All standard spans and sentence ends count: the features take
+few values, so equal examples are counted and the trees learn from weighted rows. Each format's threshold is the least one
+that reaches the wanted precision on the quarter of them that was not trained on. Everything runs as DataFrame operations: a text is read
+once, and only its spans travel on.
 
 Defined results for odd input: null and empty texts have no spans; rows that repeat identifier and text get
 the same spans; a null identifier is an ordinary one; without both good and bad standard spans to learn from,
@@ -27,7 +29,6 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import payload, read_documents, stored, unpacked
 
 KINDS = ["email", "ip", "card", "phone"]
-TRAINING_SPANS = 20_000
 PRECISION = 0.98
 
 
@@ -50,10 +51,8 @@ GENERATORS = [
     Generator("card", False, r"[0-9]{4}[._/][0-9]{4}", r"(?<![0-9])[0-9]{4}(?:[._/][0-9]{4}){3}(?![0-9])"),
     Generator("phone", False, r"[0-9]{3}[ ./-][0-9]{4}", r"(?<![0-9+])\(?[0-9]{3}\)?[ ./-]?[0-9]{3}[ ./-][0-9]{4}(?![0-9])"),
 ]
-# Words around the end of a sentence, taken as failed addresses from one text in PROSE_TEXTS.
-PROSE = len(GENERATORS)
-PROSE_TEXTS = 32
-_SENTENCE_END = r"\p{L}+ \p{L}+\. \p{L}+"
+# Words around the end of a sentence, which serve as failed addresses.
+_SENTENCE_END = r"(?<!\p{L})\p{L}++ \p{L}++\. \p{L}++"
 _LOCAL_PHONE = next(g.pattern for g in GENERATORS if g.kind == "phone" and not g.standard)
 _CONTEXT_WORDS = r"(?i)\b(?:e-?mail|mail|contact|tel|telephone|phone|call|fax|mobile|card|visa|ip|address|host)\b"
 
@@ -70,46 +69,47 @@ def _finds(text: Column, number: int, generator: Generator) -> Column:
     return F.when(text.rlike(generator.needs), F.when(F.size(parts) > 1, parts))
 
 
-def _prose(text: Column) -> Column:
-    """The first end of a sentence in the form of ``_finds``."""
-    match = F.regexp_extract(text, _SENTENCE_END, 0)
-    start = F.position(match, text) - 1
-    before, after = F.substring(text, F.lit(1), start), F.substring(text, start + F.length(match) + 1, F.length(text))
+def _context(before: Column, after: Column) -> list[Column]:
+    """Features of the text around a span."""
+    return [before.rlike(_CONTEXT_WORDS).cast("double").alias("named"),
+            before.rlike(r"[\w=\"/]$").cast("double").alias("joined_before"),
+            after.rlike(r"^[\w\"/]").cast("double").alias("joined_after")]
 
-    def part(gap: Column, found: Column) -> Column:
-        return F.struct(F.lit(PROSE).alias("generator"), F.length(gap).alias("gap"), F.left(gap, F.lit(4)).alias("head"),
-                        F.right(gap, F.lit(16)).alias("tail"), found.alias("match"))
 
-    return F.when((F.pmod(F.xxhash64(text), F.lit(PROSE_TEXTS)) == 0) & (match != ""),
-                  F.array(part(before, match), part(after, F.lit(None).cast("string"))))
+def _sentence_ends(gaps: Column) -> Column:
+    """The features of all sentence ends, from the text between them."""
+    ends = F.size(gaps) - 1
+    return F.zip_with(F.slice(gaps, F.lit(1), ends), F.slice(gaps, F.lit(2), ends), lambda before, after: F.struct(
+        F.lit(0.0).alias("format"), F.lit(1.0).alias("loose"), *_context(F.right(before, F.lit(16)), F.left(after, F.lit(4)))))
 
 
 def _per_generator(values: list) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), F.col("generator") + 1)
 
 
-def proposed(docs: DataFrame, text: str, doc_id: str) -> tuple[DataFrame, DataFrame]:
-    """All documents as (id, same), and the spans that the generators propose in them, with the verdict of the
-    standard checks and the features for the trees."""
+def proposed(docs: DataFrame, text: str, doc_id: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents as (id, same), the spans that the generators propose in them, with the verdict of the
+    standard checks and the features for the trees, and the features of all sentence ends."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    finds = [F.coalesce(found, F.array()) for found in [*(_finds(whole, n, g) for n, g in enumerate(GENERATORS)), _prose(whole)]]
-    found = stored(docs.select(F.col(doc_id).alias("id"), F.xxhash64(whole).alias("same"),
-                               F.concat(*finds).alias("finds")), "personal-data")
+    finds = [F.coalesce(_finds(whole, n, g), F.array()) for n, g in enumerate(GENERATORS)]
+    found = stored(docs.select(F.col(doc_id).alias("id"), F.xxhash64(whole).alias("same"), F.concat(*finds).alias("finds"),
+                               F.split(whole, _SENTENCE_END, -1).alias("gaps"))
+                   .select("id", "same", "finds", _sentence_ends(F.col("gaps")).alias("ends")), "personal-data")
     inside = Window.partitionBy("id", "same", "generator").orderBy("at")
     length = F.coalesce(F.length("match"), F.lit(0))
     digits = F.regexp_replace("match", "[^0-9]", "")
     size = F.length(digits)
     small = ~F.concat(F.lit("."), F.regexp_replace("match", r"[()\[\]]", "")).rlike(
         r"\.0*+(?:[1-9][0-9]{3}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9])")
-    checked = (F.when(F.col("generator") == PROSE, False).when(F.col("kind") == "ip", small)
+    checked = (F.when(F.col("kind") == "ip", small)
                .when(F.col("kind") == "card", size.between(14, 19) & F.call_function("luhn_check", digits))
                .when(F.col("kind") == "phone", size.between(10, 15)).otherwise(True))
     spans = (found.where(F.size("finds") > 0).dropDuplicates(["id", "same"])
              .select("id", "same", F.posexplode("finds").alias("at", "find")).select("id", "same", "at", "find.*")
              .withColumn("end", F.sum(F.col("gap") + length).over(inside))
              .withColumn("after", F.lead("head").over(inside)).where("match IS NOT NULL")
-             .withColumn("kind", _per_generator([*(g.kind for g in GENERATORS), "email"]))
-             .withColumn("standard", _per_generator([*(g.standard for g in GENERATORS), True]))
+             .withColumn("kind", _per_generator([g.kind for g in GENERATORS]))
+             .withColumn("standard", _per_generator([g.standard for g in GENERATORS]))
              .select("id", "same", "kind", "standard", (F.col("end") - F.length("match")).alias("start"), "end",
                      checked.alias("passes"),
                      # No card, but perhaps a phone number: what it is can't be learned from.
@@ -118,46 +118,51 @@ def proposed(docs: DataFrame, text: str, doc_id: str) -> tuple[DataFrame, DataFr
                          # Cards and phones are one format, since their digits alone decide the check.
                          F.when(F.col("kind") == "email", 0.0).when(F.col("kind") == "ip", 1.0).otherwise(2.0).alias("format"),
                          F.col("match").rlike(r"\. | \.").cast("double").alias("loose"),
-                         F.col("tail").rlike(_CONTEXT_WORDS).cast("double").alias("named"),
-                         F.col("tail").rlike(r"[\w=\"/]$").cast("double").alias("joined_before"),
-                         F.col("after").rlike(r"^[\w\"/]").cast("double").alias("joined_after")).alias("features")))
-    return found.select("id", "same"), spans
+                         *_context(F.col("tail"), F.col("after"))).alias("features")))
+    ends = found.select("same", F.posexplode("ends").alias("start", "features"))
+    return found.select("id", "same"), spans, ends
 
 
-def rated(spans: DataFrame, precision: float = PRECISION, training_spans: int = TRAINING_SPANS) -> DataFrame:
-    """``spans`` with ``selected``: standard spans that pass, and others that pass and that the trees accept. The
-    trees learn from a sample of at most ``training_spans`` standard spans."""
+def examples(spans: DataFrame, ends: DataFrame) -> DataFrame:
+    """What the trees learn from: all standard spans that show what passes, and all sentence ends, as counts (weight) per
+    features, label and whether they are held out."""
     certain = F.col("standard") & F.col("passes")
-    flat = spans.select("*", "features.*")
     # Parts of a certain span, such as the groups of a phone number, are no numbers of their own.
     covered = F.max(F.when(certain, F.col("end"))).over(Window.partitionBy("id", "same").orderBy("start")) >= F.col("end")
-    sample = stored(flat.where("standard").withColumn("part", ~F.col("passes") & F.coalesce(covered, F.lit(False)))
-                    .where("NOT unsure AND NOT part").withColumn("label", F.col("passes").cast("double"))
-                    .orderBy(F.xxhash64("id", "same", "kind", "start")).limit(training_spans), "span-sample")
-    fold = F.pmod(F.xxhash64("same", "start"), F.lit(4)) == 0
-    if sample.where(~fold).select("label").distinct().count() < 2:
-        return spans.withColumn("selected", certain)
-    names = spans.select("features.*").columns
-    model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="vector"),
-                             GBTClassifier(featuresCol="vector", maxIter=10, maxDepth=4, seed=1)]).fit(sample.where(~fold))
+    clear = (spans.withColumn("part", ~F.col("passes") & F.coalesce(covered, F.lit(False)))
+             .where("standard AND NOT unsure AND NOT part"))
+    held_out = (F.pmod(F.xxhash64("same", F.col("start").cast("long")), F.lit(4)) == 0).alias("held_out")
+    return (clear.select("features.*", F.col("passes").cast("double").alias("label"), held_out)
+            .unionByName(ends.select("features.*", F.lit(0.0).alias("label"), held_out))
+            .groupBy(*spans.select("features.*").columns, "label", "held_out").agg(F.count("*").cast("double").alias("weight")))
+
+
+def rated(spans: DataFrame, ends: DataFrame, precision: float = PRECISION) -> DataFrame:
+    """``spans`` with ``selected``: standard spans that pass, and others that pass and that the trees accept."""
+    learned = stored(examples(spans, ends), "span-examples")
+    if learned.where("NOT held_out").select("label").distinct().count() < 2:
+        return spans.withColumn("selected", F.col("standard") & F.col("passes"))
+    model = Pipeline(stages=[VectorAssembler(inputCols=spans.select("features.*").columns, outputCol="vector"),
+                             GBTClassifier(featuresCol="vector", weightCol="weight", maxIter=10, maxDepth=4, seed=1)]
+                     ).fit(learned.where("NOT held_out"))
     rating = F.round(vector_to_array("probability")[1], 3)
     # Precision of accepting everything of a format from a rating up; ratings are rounded, so there are 1001 at most.
     upwards = Window.partitionBy("format").orderBy(F.desc("rating"))
-    thresholds = (model.transform(sample.where(fold)).groupBy("format", rating.alias("rating"))
-                  .agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    thresholds = (model.transform(learned.where("held_out")).groupBy("format", rating.alias("rating"))
+                  .agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n"))
                   .select("format", "rating", (F.sum("good").over(upwards) / F.sum("n").over(upwards)).alias("precision"))
                   .where(F.col("precision") >= precision).groupBy("format").agg(F.min("rating")).collect())
     accepted = F.lit(False)
     for kind, threshold in thresholds:
         accepted |= (F.col("format") == kind) & (rating >= max(0.5, threshold))
-    return model.transform(flat).select(*spans.columns, (F.col("passes") & (F.col("standard") | accepted)).alias("selected"))
+    return model.transform(spans.select("*", "features.*")).select(*spans.columns, (F.col("passes") & (F.col("standard") | accepted)).alias("selected"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(id, same, spans) for every row: the kept spans as structs (start, no, kind, end, standard), sorted. ``no``
     is the kind's place in KINDS, ``same`` a hash of the text; positions count code points, the end is exclusive."""
-    rows, spans = proposed(docs, text, doc_id)
-    kept = rated(stored(spans, "spans")).where("selected")
+    rows, spans, ends = proposed(docs, text, doc_id)
+    kept = rated(stored(spans, "spans"), ends).where("selected")
     # An added span yields to a standard one, and to an earlier added one, of its kind.
     kind = Window.partitionBy("id", "same", "kind").orderBy("start", F.desc("standard"), "end")
     before, after = (kind.rowsBetween(Window.unboundedPreceding, -1), kind.rowsBetween(1, Window.unboundedFollowing))
