@@ -85,3 +85,22 @@ def test_a_job_stopped_within_a_batch_goes_on_without_loss(spark, tmp_path, monk
     per_batch = {"daily_sales_incremental": 2, "order_payment_stream_join": 3}.get(job, 1)
     whole = run("whole", 0)
     assert whole and run("stopped", per_batch + 1) == whole
+
+
+@pytest.mark.parametrize("job", ["order_payment_stream_join"])
+def test_waiting_files_are_taken_up_together(spark, tmp_path, job):
+    """However many files wait, a run starts one batch, with the rows of one batch per file."""
+    deliveries = STREAMS.get(job, [ORDERS])
+    sources = [str(tmp_path / f"in{n}") for n in range(len(deliveries))]
+    for source, files in zip(sources, deliveries, strict=True):
+        for n, lines in enumerate(files):
+            line_table(spark, lines, file=f"f{n}").coalesce(1).write.mode("append").parquet(source)
+
+    def run(name, **limit):
+        rows = spark_rows(getattr(jobs, job)(spark, *sources, str(tmp_path / name), str(tmp_path / f"{name}-progress"), **limit))
+        batches = [f for f in (tmp_path / f"{name}-progress" / "commits").iterdir() if f.name.isdigit()]
+        return sorted(map(str, rows)), len(batches)
+
+    together, batches = run("together")
+    assert together and batches == 1
+    assert run("singly", max_files=1) == (together, 2)

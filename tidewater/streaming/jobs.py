@@ -6,6 +6,10 @@ are stored under the batch id. Progress is saved in the stream's checkpoint, so
 where it left off; a batch whose effects were written but not yet committed is re-run without changing
 the result. Outputs do not depend on the order in which files are picked up, because rows are ordered
 by their own (file, line).
+
+A batch of the join takes up all files that are waiting, spread over the cluster's cores: the cost of starting a batch
+and of looking up stored state then doesn't grow with the number of files. ``max_files`` bounds the files of
+a batch, for a stream that should save its progress more often.
 """
 
 from __future__ import annotations
@@ -43,15 +47,15 @@ _ORDER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORDER_FIELDS)
 _PAYMENT_SCHEMA = ", ".join(f"{name} string" for name in PAYMENT_COLUMNS)
 
 
-def line_stream(spark: SparkSession, source_dir: str, max_files: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """A stream of line-table rows from the files arriving in ``source_dir``."""
-    return (spark.readStream.schema(LINE_TABLE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files).parquet(source_dir))
+    reader = spark.readStream.schema(LINE_TABLE_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source_dir)
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
                   checkpoint: str, name: str) -> None:
-    """Process every file available now, one micro-batch per ``maxFilesPerTrigger`` files, then
+    """Process every file available now, in one micro-batch unless the stream bounds its files, then
     stop. Re-running with the same checkpoint continues after the last committed batch."""
     query = (stream.writeStream.queryName(name).foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -149,7 +153,7 @@ def daily_sales_incremental(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def order_payment_stream_join(spark: SparkSession, orders_dir: str, payments_dir: str,
-                              out_dir: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+                              out_dir: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Join order and payment lines arriving as two streams by order number.
 
     The state keeps, per order_sn, the order line with the greatest id (then last arrived), and per
@@ -166,12 +170,10 @@ def order_payment_stream_join(spark: SparkSession, orders_dir: str, payments_dir
     payments = line_stream(spark, payments_dir, max_files).withColumn("side", F.lit("payment"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         o = parse_orders(batch.where(F.col("side") == "order").drop("side")).valid
         p = eligible_payments(parse_payments(batch.where(F.col("side") == "payment").drop("side")).valid)
         o = order_state.add(order_state.combine(o.select("file", "line", *ORDER_COLUMNS)), batch_id)
         p = payment_state.add(payment_state.combine(p.select("file", "line", *PAYMENT_COLUMNS)), batch_id)
-        batch.unpersist()
         # State only gains order numbers, so pairs can change but never disappear.
         touched = o.select("order_sn").union(p.select("order_id")).distinct()
         known = order_state.combine(order_state.changes(spark).join(touched, "order_sn", "left_semi"))
