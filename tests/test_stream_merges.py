@@ -87,7 +87,7 @@ def test_a_job_stopped_within_a_batch_goes_on_without_loss(spark, tmp_path, monk
     assert whole and run("stopped", per_batch + 1) == whole
 
 
-@pytest.mark.parametrize("job", ["order_payment_stream_join"])
+@pytest.mark.parametrize("job", ["orders_stream_ingest", *STREAMS])
 def test_waiting_files_are_taken_up_together(spark, tmp_path, job):
     """However many files wait, a run starts one batch, with the rows of one batch per file."""
     deliveries = STREAMS.get(job, [ORDERS])

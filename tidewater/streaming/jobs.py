@@ -7,7 +7,7 @@ where it left off; a batch whose effects were written but not yet committed is r
 the result. Outputs do not depend on the order in which files are picked up, because rows are ordered
 by their own (file, line).
 
-A batch of the join takes up all files that are waiting, spread over the cluster's cores: the cost of starting a batch
+A batch takes up all files that are waiting, spread over the cluster's cores: the cost of starting a batch
 and of looking up stored state then doesn't grow with the number of files. ``max_files`` bounds the files of
 a batch, for a stream that should save its progress more often.
 """
@@ -67,7 +67,7 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
 
 
 def orders_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                         max_files: int = 1) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Append each batch's valid order lines to the orders table under ``out_dir``/table and its
     invalid lines to the quarantine side of it; per-batch counters go to ``out_dir``/counts.
     Returns the orders table (file, line and the 48 typed fields)."""
@@ -93,7 +93,7 @@ def orders_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, che
 
 
 def traffic_stream_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                          max_files: int = 1) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Keep per-phone 64-bit traffic totals current as log files arrive; invalid lines go to
     ``out_dir``/quarantine. Returns the totals table."""
     totals = totals_table(os.path.join(out_dir, "totals"), "phone string, " + ", ".join(f"{c} bigint" for c in TRAFFIC_COUNTERS),
@@ -114,7 +114,7 @@ def traffic_stream_totals(spark: SparkSession, source_dir: str, out_dir: str, ch
 
 
 def word_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                      max_files: int = 1) -> DataFrame:
+                      max_files: int | None = None) -> DataFrame:
     """Keep word counts (trimmed lines, single-space split) current as text files arrive."""
     counts = totals_table(os.path.join(out_dir, "counts"), "word string, count bigint", ["word"], ["count"])
 
@@ -127,7 +127,7 @@ def word_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
 
 
 def daily_sales_incremental(spark: SparkSession, source_dir: str, out_dir: str,
-                            checkpoint: str, max_files: int = 1) -> DataFrame:
+                            checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Keep the daily and monthly sales tables current as order files arrive.
 
     Each batch adds its totals to the days and months that it touches; late lines change their own past day.
